@@ -45,7 +45,7 @@ def clean_trips_documented(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # DuckDB statement of the cleaning rule with exact percentiles, over the views
 # trip_records and taxi_zones: the rows kept before the zone lookup ...
-_RULE_STEPS = r"""
+RULE_STEPS_SQL = r"""
 WITH parsed AS (
   SELECT *,
     CAST(split_part(source_file, '_', 1) AS INTEGER) AS year,
@@ -102,10 +102,10 @@ trimmed AS (
     AND CAST(v.total_amount AS DOUBLE) BETWEEN greatest(b.t_lo, b.min_fare) AND b.t_hi
 )"""
 
-TRIMMED_TRIPS_EXACT_SQL = _RULE_STEPS + "\nSELECT * FROM trimmed"
+TRIMMED_TRIPS_EXACT_SQL = RULE_STEPS_SQL + "\nSELECT * FROM trimmed"
 
 # ... and the published clean trips.
-CLEAN_TRIPS_EXACT_SQL = _RULE_STEPS + r""",
+CLEAN_TRIPS_EXACT_SQL = RULE_STEPS_SQL + r""",
 zones AS (
   SELECT CASE WHEN regexp_full_match(trim(LocationID), '[+-]?[0-9]+')
               THEN try_cast(trim(LocationID) AS SMALLINT) END AS pu_location_id,

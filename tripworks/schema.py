@@ -32,6 +32,9 @@ RAW_COLUMNS = [f.name for f in RAW_TRIP_FIELDS]
 TRIP_RECORD_SCHEMA = T.StructType([T.StructField("source_file", T.StringType(), True), *RAW_TRIP_FIELDS])
 TRIP_RECORD_COLUMNS = [f.name for f in TRIP_RECORD_SCHEMA.fields]
 
+# Quarantined raw rows: the staged row unchanged plus the first check it fails.
+QUARANTINE_SCHEMA = T.StructType([*TRIP_RECORD_SCHEMA.fields, T.StructField("reason", T.StringType(), True)])
+
 # Money columns in file order.
 MONEY_COLUMNS = [
     "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
