@@ -18,6 +18,17 @@ from tripworks.sources.ledger import FileLedger
 from tripworks.sources.tables import read_table, taxi_zones, trip_records
 
 
+def read_zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone lookup with its key read as a pickup zone id; rows and text unchanged."""
+    return taxi_zones(spark, tables_dir)
+
+
+READ_ZONE_LOOKUP_SQL = """
+SELECT CASE WHEN regexp_full_match(trim(LocationID), '[+-]?[0-9]+') THEN try_cast(trim(LocationID) AS SMALLINT) END
+  AS pu_location_id, Borough, Zone, service_zone
+FROM taxi_zones"""
+
+
 def list_landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing_names(read_table(spark, tables_dir, "landing_files"))
 
@@ -69,15 +80,25 @@ class _Run:
         return self.raw.where(F.col("source_file") == name)
 
 
-def ingest_new_files(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loads the one landing file the ledger has never seen; returns the ledger state after the run."""
+    return ingest_new_files_at(spark, tables_dir, None)
+
+
+def ingest_new_files_at(spark: SparkSession, tables_dir: str, now: dt.datetime | None) -> DataFrame:
+    """:func:`ingest_new_files` with a fixed run time (the clock when ``now`` is None)."""
     run = _Run(spark, tables_dir, "ingest_new_files")
     ingest.ingest_new_files(run.listing, run.rows_of, run.zones, run.ledger, run.root, run.staging, now=now)
     return run.ledger.state()
 
 
-def resume_stalled_files(spark: SparkSession, tables_dir: str, now: dt.datetime | None = None) -> DataFrame:
+def resume_stalled_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reloads files left at 'new'; returns file name, status and completion time per tracked file."""
+    return resume_stalled_files_at(spark, tables_dir, None)
+
+
+def resume_stalled_files_at(spark: SparkSession, tables_dir: str, now: dt.datetime | None) -> DataFrame:
+    """:func:`resume_stalled_files` with a fixed run time (the clock when ``now`` is None)."""
     run = _Run(spark, tables_dir, "resume_stalled_files")
     ingest.resume_stalled_files(run.listing, run.rows_of, run.zones, run.ledger, run.root, run.staging, now=now)
     return run.ledger.state().select("file_name", "status", "transformed_at")

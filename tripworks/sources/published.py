@@ -26,8 +26,11 @@ def file_years(raw: DataFrame) -> list[int]:
 
 
 def _write_year(df: DataFrame, root: str, year: int) -> None:
+    # Rebalancing on the month lets adaptive execution split a large month over
+    # several writers and merge small ones, instead of one file per task and month.
     (
         df.drop("year")
+        .hint("rebalance", "month")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("month")
@@ -50,7 +53,7 @@ def publish_trips(clean: DataFrame, root: str, years: Iterable[int], staging: st
         return
     if staging is None:
         raise ValueError("several years need a staging folder")
-    clean.write.mode("errorifexists").partitionBy("year", "month").parquet(staging)
+    clean.hint("rebalance", "year", "month").write.mode("errorifexists").partitionBy("year", "month").parquet(staging)
     staged = read_published(clean.sparkSession, staging)
     for year in years:
         _write_year(staged.where(F.col("year") == year), root, year)

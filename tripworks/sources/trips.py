@@ -27,10 +27,25 @@ def read_trip_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
     # The metadata file name is URL-encoded; a literal '+' must survive decoding.
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return df.select(name.alias("source_file"), *RAW_COLUMNS)
+    return spread(df.select(name.alias("source_file"), *RAW_COLUMNS))
 
 
 def read_trip_records(spark: SparkSession, path: str) -> DataFrame:
     """Reads a staged table of raw trip rows with its ``source_file`` column."""
-    return spark.read.schema(TRIP_RECORD_SCHEMA).parquet(path).select(*TRIP_RECORD_COLUMNS)
+    return spread(spark.read.schema(TRIP_RECORD_SCHEMA).parquet(path).select(*TRIP_RECORD_COLUMNS))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spreads a scan that yields fewer splits than the cluster has cores.
+
+    A file with few row groups is read by few tasks, and the per-row parsing
+    that follows would run on those alone.  Large inputs already have many
+    splits and are left as they are, without a shuffle.  Rows are hashed on
+    their pickup text and file, which needs no sort and gives the same
+    placement when a task is retried.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, "tpep_pickup_datetime", "source_file")
+    return df
 
