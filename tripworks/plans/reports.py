@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripworks.functions.columns import trip_seconds
-from tripworks.operators.percentiles import approx_percentiles, exact_percentiles, quantile_label
+from tripworks.operators.percentiles import exact_percentiles, quantile_label
 
 MAIN_AIRPORT_ZONE = 132
 

@@ -9,7 +9,7 @@ from tripworks.operators.outliers import fare_floor as floor_of_fares
 from tripworks.operators.validation import valid_trips
 from tripworks.plans import audits
 from tripworks.runs.cleaning import RULE_STEPS_SQL
-from tripworks.schema import QUARANTINE_SCHEMA, RAW_COLUMNS
+from tripworks.schema import BOUNDED_COLUMNS, QUARANTINE_SCHEMA, RAW_COLUMNS
 from tripworks.session import run_folder
 from tripworks.sources.tables import taxi_zones, trip_records
 
@@ -144,14 +144,11 @@ def trip_outlier_bounds_exact(spark: SparkSession, tables_dir: str) -> DataFrame
     return column_bounds(valid_trips(trip_records(spark, tables_dir)), exact=True)
 
 
-_BOUNDED = ["trip_distance", "total_amount", "fare_amount", "tip_amount", "extra", "tolls_amount",
-            "improvement_surcharge"]
-
 TRIP_OUTLIER_BOUNDS_EXACT_SQL = f"""{RULE_STEPS_SQL},
 long AS (
   {" UNION ALL ".join(
       f"SELECT year, '{c}' AS column_name, CASE WHEN CAST({c} AS VARCHAR) NOT IN ('nan', '-nan') "
-      f"THEN CAST({c} AS DOUBLE) END AS v FROM valid" for c in _BOUNDED)}
+      f"THEN CAST({c} AS DOUBLE) END AS v FROM valid" for c in BOUNDED_COLUMNS)}
 ),
 r AS (SELECT year, column_name, v,
         count(v) OVER (PARTITION BY year, column_name ORDER BY v RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c,
