@@ -91,3 +91,29 @@ def test_approx_median_rank_error(spark, small):
                                             else pdf.pu_location_id == r["pu_location_id"])]
         assert len(sel) == r["trips"]
         assert _rank_ok([float(v) for v in sel.total_amount], r["median_total"], 0.5, 0.001)
+
+
+def test_approximate_cleaning_differs_only_between_bounds(spark, small, bag):
+    """Rows of the sketch-based job differ from the exact job's only between the two sets of bounds."""
+    from tripworks.operators.outliers import trim_bounds
+    from tripworks.plans.cleaning import clean_trips
+    from tripworks.sources.tables import taxi_zones
+
+    raw, zones = trip_records(spark, small), taxi_zones(spark, small)
+    exact_rows, approx_rows = bag(clean_trips(raw, zones, exact=True).collect()), bag(
+        clean_trips(raw, zones, exact=False).collect())
+    valid = valid_trips(raw)
+    b_exact = {r["year"]: r for r in trim_bounds(valid, True).collect()}
+    b_approx = {r["year"]: r for r in trim_bounds(valid, False).collect()}
+    columns = clean_trips(raw, zones, exact=True).columns
+    i_year, i_dist, i_total = columns.index("year"), columns.index("trip_distance"), columns.index("total_amount")
+
+    def between(v, a, b):
+        return min(a, b) <= v <= max(a, b)
+
+    for row in ((exact_rows - approx_rows) + (approx_rows - exact_rows)).elements():
+        e, a = b_exact[row[i_year]], b_approx[row[i_year]]
+        d, t = float(row[i_dist]), float(row[i_total])
+        lo_e, lo_a = max(e["total_lo"], e["min_fare"]), max(a["total_lo"], a["min_fare"])
+        assert (between(d, e["distance_lo"], a["distance_lo"]) or between(d, e["distance_hi"], a["distance_hi"])
+                or between(t, lo_e, lo_a) or between(t, e["total_hi"], a["total_hi"]))

@@ -382,3 +382,36 @@ def zone_join_audit(trimmed: DataFrame, zones: DataFrame) -> DataFrame:
     one = stacked.agg(*[F.max(c).alias(c) for c in ("rows_before", "rows_after", "unmatched", "duplicate_keys")])
     return one.select("rows_before", "rows_after", "unmatched", "duplicate_keys",
                       (F.col("rows_after") - F.col("rows_before")).alias("multiplied"))
+
+
+def tip_rate_by_hour(clean: DataFrame) -> DataFrame:
+    """Tipping level of card-paid trips per pickup hour: trips, tips, fares and tips as % of fares."""
+    agg = clean.where(F.col("payment_type") == 1).groupBy(F.hour("tpep_pickup_datetime").alias("hour")).agg(
+        F.count(F.lit(1)).alias("card_trips"),
+        F.sum(_dbl("tip_amount")).alias("tips"),
+        F.sum(_dbl("fare_amount")).alias("fares"),
+    )
+    return agg.withColumn("tip_pct", F.when(F.col("fares") > 0, _pct(F.col("tips"), F.col("fares"))))
+
+
+FLAT_AIRPORT_RATE = 2
+
+
+def flat_fare_consistency(clean: DataFrame, rate_code: int = FLAT_AIRPORT_RATE) -> DataFrame:
+    """How uniform flat-rate fares are per year: trips, distinct fares, the most common fare and its share.
+
+    Ties for the most common fare go to the lower fare.  Fares are counted per
+    distinct value first, so only one row per year and fare reaches the window.
+    """
+    flat = clean.where((F.col("rate_code_id") == rate_code) & F.col("fare_amount").isNotNull())
+    per_fare = flat.groupBy("year", _dbl("fare_amount").alias("fare")).agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("year").orderBy(F.col("n").desc(), F.col("fare"))
+    ranked = per_fare.withColumn("pos", F.row_number().over(w))
+    agg = ranked.groupBy("year").agg(
+        F.sum("n").alias("trips"),
+        F.count(F.lit(1)).alias("distinct_fares"),
+        F.max(F.when(F.col("pos") == 1, F.col("fare"))).alias("common_fare"),
+        F.max(F.when(F.col("pos") == 1, F.col("n"))).alias("common_trips"),
+    )
+    return agg.select("year", "trips", "distinct_fares", "common_fare",
+                      _pct(F.col("common_trips"), F.col("trips")).alias("common_share_pct"))

@@ -452,3 +452,27 @@ SELECT count(*) AS rows_before, CAST(sum(coalesce(copies, 1)) AS BIGINT) AS rows
   (SELECT count(*) FROM k WHERE copies > 1) AS duplicate_keys,
   CAST(sum(coalesce(copies, 1)) AS BIGINT) - count(*) AS multiplied
 FROM j"""
+
+
+def tip_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.tip_rate_by_hour(exact_clean(spark, tables_dir))
+
+
+TIP_RATE_BY_HOUR_SQL = f"""{_WITH_CLEAN},
+g AS (SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour, count(*) AS card_trips,
+        sum(CAST(tip_amount AS DOUBLE)) AS tips, sum(CAST(fare_amount AS DOUBLE)) AS fares
+      FROM clean WHERE payment_type = 1 GROUP BY 1)
+SELECT *, CASE WHEN fares > 0 THEN 100.0 * tips / fares END AS tip_pct FROM g"""
+
+
+def flat_fare_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.flat_fare_consistency(exact_clean(spark, tables_dir))
+
+
+FLAT_FARE_CONSISTENCY_SQL = f"""{_WITH_CLEAN},
+f AS (SELECT year, CAST(fare_amount AS DOUBLE) AS fare, count(*) AS n FROM clean
+      WHERE rate_code_id = 2 AND fare_amount IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY n DESC, fare) AS pos FROM f)
+SELECT year, sum(n) AS trips, count(*) AS distinct_fares, max(fare) FILTER (WHERE pos = 1) AS common_fare,
+  100.0 * max(n) FILTER (WHERE pos = 1) / sum(n) AS common_share_pct
+FROM r GROUP BY year"""
