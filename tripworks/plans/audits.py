@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripworks.config import DEFAULT_CONFIG, CleaningConfig
 from tripworks.functions.columns import file_year, parse_trip_time, trip_seconds
+from tripworks.operators.enrich import broadcast_if_small
 from tripworks.operators.outliers import trim_bounds
 from tripworks.operators.validation import (
     DROPOFF,
@@ -151,7 +152,8 @@ def row_outcomes(
     ``in_year``, ``valid`` and ``kept`` are the year filter, the basic filters
     and the outlier filter; ``copies`` is how many rows a kept trip becomes
     after the zone lookup.  The per-year bounds and the per-id copy counts are
-    small and broadcast, so no trip is shuffled.
+    small (one row per file year, one per zone id) and broadcast, so no trip
+    is shuffled.
     """
     prepared = with_effective_fare(prepare_trips(raw, config))
     bounds = trim_bounds(valid_trips(raw, config), exact, config)
@@ -164,8 +166,9 @@ def row_outcomes(
         in_year.alias("in_year"), valid.alias("valid"),
         F.col("trip_distance").cast("double").alias("d"), F.col("total_amount").cast("double").alias("t"),
     )
-    b = F.broadcast(bounds)
-    joined = t.join(b, "year", "left").join(F.broadcast(copies), "pu_location_id", "left")
+    b = F.broadcast(bounds)  # one row per file year
+    joined = t.join(b, "year", "left").join(broadcast_if_small(copies, config.broadcast_row_limit),
+                                            "pu_location_id", "left")
     d_lo = F.coalesce(F.col("distance_lo"), F.lit(0.0))
     d_hi = F.coalesce(F.col("distance_hi"), F.lit(float("inf")))
     t_lo = F.greatest(F.coalesce(F.col("total_lo"), F.lit(0.0)), F.coalesce(F.col("min_fare"), F.lit(0.0)))

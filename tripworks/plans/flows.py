@@ -28,7 +28,7 @@ def flow_nodes(clean: DataFrame) -> DataFrame:
 
 
 def zone_flow_rank(clean: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
-                   max_iterations: int = 1000) -> DataFrame:
+                   max_iterations: int = 1000, broadcast_row_limit: int = 1_000_000) -> DataFrame:
     """``location_id, score``: stationary scores of the damped random walk over trips.
 
     Walkers follow trips in proportion to their counts; from a zone without
@@ -43,14 +43,16 @@ def zone_flow_rank(clean: DataFrame, damping: float = 0.85, tolerance: float = 1
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").cast("smallint").alias("location_id"), F.lit(0.0).alias("score"))
+    # Scores hold one row per zone; they are broadcast only while that count is small.
+    share = F.broadcast if n <= broadcast_row_limit else (lambda df: df)
     scores = nodes.select("node", "dangling", F.lit(1.0 / n).alias("s")).checkpoint()
     # Mass on zones without outgoing trips, spread evenly; a scalar carried between iterations.
     dangling = scores.agg(F.coalesce(F.sum(F.when(F.col("dangling"), F.col("s"))), F.lit(0.0))).first()[0]
     for _ in range(max_iterations):
-        flow = edges.join(F.broadcast(scores.select(F.col("node").alias("src"), "s")), "src").groupBy("dst").agg(
+        flow = edges.join(share(scores.select(F.col("node").alias("src"), "s")), "src").groupBy("dst").agg(
             F.sum(F.col("s") * F.col("p")).alias("inflow"))
         new = (
-            scores.join(F.broadcast(flow.withColumnRenamed("dst", "node")), "node", "left")
+            scores.join(share(flow.withColumnRenamed("dst", "node")), "node", "left")
             .select(
                 "node", "dangling", F.col("s").alias("old"),
                 (F.lit((1.0 - damping) / n)

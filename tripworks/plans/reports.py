@@ -13,7 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripworks.config import DEFAULT_CONFIG
 from tripworks.functions.columns import trip_seconds
+from tripworks.operators.enrich import broadcast_if_small
 from tripworks.operators.percentiles import exact_percentiles, quantile_label
 
 MAIN_AIRPORT_ZONE = 132
@@ -290,7 +292,7 @@ def top_routes(clean: DataFrame, k: int = 10) -> DataFrame:
 def dropoff_borough_flows(clean: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips between pickup and drop-off boroughs; a drop-off id listed twice counts twice."""
     do_zones = zones.select(F.col("pu_location_id").alias("do_location_id"), F.col("Borough").alias("do_borough"))
-    joined = clean.join(F.broadcast(do_zones), "do_location_id", "left")
+    joined = clean.join(broadcast_if_small(do_zones, DEFAULT_CONFIG.broadcast_row_limit), "do_location_id", "left")
     return joined.groupBy("year", F.col("Borough").alias("pu_borough"), "do_borough").agg(_trips())
 
 
@@ -358,7 +360,7 @@ def store_forward_rate(clean: DataFrame) -> DataFrame:
 def unmatched_pickup_zones(trimmed: DataFrame, zones: DataFrame) -> DataFrame:
     """Pickup ids of trimmed trips (before the lookup) that match no zone row."""
     ids = zones.select("pu_location_id").where(F.col("pu_location_id").isNotNull()).distinct()
-    missing = trimmed.join(F.broadcast(ids), "pu_location_id", "left_anti")
+    missing = trimmed.join(broadcast_if_small(ids, DEFAULT_CONFIG.broadcast_row_limit), "pu_location_id", "left_anti")
     return missing.groupBy("pu_location_id").agg(_trips(), F.sum(_dbl("total_amount")).alias("revenue"))
 
 
@@ -366,7 +368,8 @@ def zone_join_audit(trimmed: DataFrame, zones: DataFrame) -> DataFrame:
     """Rows before and after the zone lookup, unmatched trips and duplicated lookup ids."""
     per_id = zones.where(F.col("pu_location_id").isNotNull()).groupBy("pu_location_id").agg(
         F.count(F.lit(1)).alias("copies"))
-    joined = trimmed.select("pu_location_id").join(F.broadcast(per_id), "pu_location_id", "left")
+    joined = trimmed.select("pu_location_id").join(broadcast_if_small(per_id, DEFAULT_CONFIG.broadcast_row_limit),
+                                                   "pu_location_id", "left")
     trips = joined.agg(
         F.count(F.lit(1)).alias("rows_before"),
         F.sum(F.coalesce(F.col("copies"), F.lit(1))).alias("rows_after"),
