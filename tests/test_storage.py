@@ -50,18 +50,26 @@ def _months(year, months):
 
 def test_publish_replaces_the_whole_year(spark, tmp_path):
     root = str(tmp_path / "trips")
-    publish_trips(_clean(spark, _months(2022, [1, 2, 3]) + _months(2023, [5])), root, [2022, 2023],
-                  staging=str(tmp_path / "stage1"))
+    publish_trips(_clean(spark, _months(2022, [1, 2, 3]) + _months(2023, [5])), root, [2022, 2023])
     before = {(r["year"], r["month"]) for r in read_published(spark, root).collect()}
     assert before == {(2022, 1), (2022, 2), (2022, 3), (2023, 5)}
-    publish_trips(_clean(spark, _months(2022, [1])), root, [2022], staging=str(tmp_path / "stage2"))
+    publish_trips(_clean(spark, _months(2022, [1])), root, [2022])
     after = {(r["year"], r["month"]) for r in read_published(spark, root).collect()}
     assert after == {(2022, 1), (2023, 5)}
 
 
+def test_publishing_several_years_replaces_each_whole(spark, tmp_path):
+    root = str(tmp_path / "trips")
+    publish_trips(_clean(spark, _months(2022, [1, 2, 3]) + _months(2023, [5]) + _months(2024, [7])), root,
+                  [2022, 2023, 2024])
+    publish_trips(_clean(spark, _months(2022, [1]) + _months(2023, [6])), root, [2022, 2023])
+    after = sorted((r["year"], r["month"]) for r in read_published(spark, root).collect())
+    assert after == [(2022, 1), (2023, 6), (2024, 7)]
+
+
 def test_scan_period_prunes_partitions(spark, tmp_path):
     root = str(tmp_path / "trips")
-    publish_trips(_clean(spark, _months(2023, [1, 2, 3, 4])), root, [2023], staging=str(tmp_path / "s"))
+    publish_trips(_clean(spark, _months(2023, [1, 2, 3, 4])), root, [2023])
     df = scan_period(spark, root, 2023, [1, 2, 3])
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan or "partitionFilters" in plan.lower()
@@ -70,10 +78,10 @@ def test_scan_period_prunes_partitions(spark, tmp_path):
 
 def test_register_table_refreshes_partitions(spark, tmp_path):
     root = str(tmp_path / "trips")
-    publish_trips(_clean(spark, _months(2022, [1, 2])), root, [2022], staging=str(tmp_path / "s"))
+    publish_trips(_clean(spark, _months(2022, [1, 2])), root, [2022])
     t = register_table(spark, "trips_under_test", root)
     assert {r["month"] for r in t.collect()} == {1, 2}
-    publish_trips(_clean(spark, _months(2022, [2])), root, [2022], staging=str(tmp_path / "s2"))
+    publish_trips(_clean(spark, _months(2022, [2])), root, [2022])
     t = register_table(spark, "trips_under_test", root)
     assert {r["month"] for r in spark.sql("SELECT month FROM trips_under_test").collect()} == {2}
 
@@ -113,14 +121,14 @@ def test_ingest_loads_one_unseen_file_once(spark, tmp_path, staged):
     def rows_of(name):
         return raw.where(F.col("source_file") == name)
 
-    report = ingest.ingest_new_files(listing, rows_of, zones, ledger, root, str(tmp_path / "s"), now=NOW)
+    report = ingest.ingest_new_files(listing, rows_of, zones, ledger, root, now=NOW)
     assert report.loaded == ["2023_taxi_data.csv"]
     state = {r["file_name"]: r for r in ledger.state().collect()}
     assert state["2023_taxi_data.csv"]["status"] == "done"
     assert state["2023_taxi_data.csv"]["transformed_at"] == NOW
     assert {r["year"] for r in read_published(spark, root).collect()} == {2023}
     events = ledger.events().count()
-    again = ingest.ingest_new_files(listing, rows_of, zones, ledger, root, str(tmp_path / "s2"), now=NOW)
+    again = ingest.ingest_new_files(listing, rows_of, zones, ledger, root, now=NOW)
     assert again.unseen == [] and ledger.events().count() == events
 
 
@@ -129,7 +137,7 @@ def test_ingest_refuses_several_unseen_files(spark, tmp_path, staged):
     ledger = _ledger(spark, tmp_path, [("2021_taxi_data.csv", "done", None, None)])
     listing = _listing(spark, ["2023_taxi_data.csv", "2024_taxi_data.csv"])
     report = ingest.ingest_new_files(listing, lambda n: raw.where(F.col("source_file") == n), zones, ledger,
-                                     str(tmp_path / "trips"), str(tmp_path / "s"), now=NOW)
+                                     str(tmp_path / "trips"), now=NOW)
     assert report.refused and report.loaded == []
     assert _state(ledger) == {"2021_taxi_data.csv": "done"}
 
@@ -138,7 +146,7 @@ def test_ingest_without_unseen_files_is_a_no_op(spark, tmp_path, staged):
     raw, zones = staged
     ledger = _ledger(spark, tmp_path, [("2023_taxi_data.csv", "new", None, None)])
     report = ingest.ingest_new_files(_listing(spark, ["2023_taxi_data.csv"]), lambda n: raw, zones, ledger,
-                                     str(tmp_path / "trips"), str(tmp_path / "s"), now=NOW)
+                                     str(tmp_path / "trips"), now=NOW)
     assert report.unseen == [] and _state(ledger) == {"2023_taxi_data.csv": "new"}
 
 
@@ -153,10 +161,10 @@ def test_failed_write_stays_new_and_resume_loads_it(spark, tmp_path, staged):
             "vendor_id", F.raise_error(F.lit("simulated write failure")).cast("tinyint"))
 
     with pytest.raises(Exception, match="simulated write failure"):
-        ingest.ingest_new_files(listing, broken, zones, ledger, root, str(tmp_path / "s"), now=NOW)
+        ingest.ingest_new_files(listing, broken, zones, ledger, root, now=NOW)
     assert _state(ledger)["2024_taxi_data.csv"] == "new"
     done = ingest.resume_stalled_files(listing, lambda n: raw.where(F.col("source_file") == n), zones, ledger,
-                                       root, str(tmp_path / "s2"), now=NOW)
+                                       root, now=NOW)
     assert done == ["2024_taxi_data.csv"] and _state(ledger)["2024_taxi_data.csv"] == "done"
     assert {r["year"] for r in read_published(spark, root).collect()} == {2024}
-    assert ingest.resume_stalled_files(listing, lambda n: raw, zones, ledger, root, str(tmp_path / "s3")) == []
+    assert ingest.resume_stalled_files(listing, lambda n: raw, zones, ledger, root) == []

@@ -37,7 +37,7 @@ def test_published_stream_equals_batch_after_restarts(spark, small, tmp_path, ba
     for batch in (names[:2], names[2:], []):
         _land(small, landing, batch)
         stream = trip_record_stream(spark, str(landing), files_per_trigger=1)
-        jobs.publish_trip_files(stream, zones, root, str(tmp_path / "staging"), ck).awaitTermination()
+        jobs.publish_trip_files(stream, zones, root, ck).awaitTermination()
     expected = clean_trips(trip_records(spark, small), zones, exact=True)
     assert bag(read_published(spark, root).collect()) == bag(expected.collect())
 

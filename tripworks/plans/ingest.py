@@ -57,11 +57,11 @@ def declared_year(name: str) -> int:
     return int(text)
 
 
-def load_file(name: str, rows_of: Callable[[str], DataFrame], zones: DataFrame, root: str, staging: str,
+def load_file(name: str, rows_of: Callable[[str], DataFrame], zones: DataFrame, root: str,
               exact: bool, config: CleaningConfig) -> None:
     """Cleans one landing file and replaces its year in the published table."""
     year = declared_year(name)
-    publish_trips(clean_trips(rows_of(name), zones, exact, config), root, [year], staging=staging)
+    publish_trips(clean_trips(rows_of(name), zones, exact, config), root, [year])
 
 
 def ingest_new_files(
@@ -70,7 +70,6 @@ def ingest_new_files(
     zones: DataFrame,
     ledger: FileLedger,
     root: str,
-    staging: str,
     max_files: int | None = 1,
     now: dt.datetime | None = None,
     exact: bool = False,
@@ -103,7 +102,7 @@ def ingest_new_files(
         return report
     ledger.register(report.unseen, now)
     for name in report.unseen:
-        load_file(name, rows_of, zones, root, f"{staging}/{len(report.loaded)}", exact, config)
+        load_file(name, rows_of, zones, root, exact, config)
         ledger.complete(name, now)
         report.loaded.append(name)
     return report
@@ -115,7 +114,6 @@ def resume_stalled_files(
     zones: DataFrame,
     ledger: FileLedger,
     root: str,
-    staging: str,
     now: dt.datetime | None = None,
     exact: bool = False,
     config: CleaningConfig = DEFAULT_CONFIG,
@@ -130,7 +128,7 @@ def resume_stalled_files(
     stalled = ledger.state().where(F.col("status") == "new").join(names, "file_name", "left_semi")
     done = []
     for name in sorted(r["file_name"] for r in stalled.collect()):
-        load_file(name, rows_of, zones, root, f"{staging}/{len(done)}", exact, config)
+        load_file(name, rows_of, zones, root, exact, config)
         ledger.complete(name, now)
         done.append(name)
     return done

@@ -18,8 +18,7 @@ def clean_and_publish(
     raw = trip_records(spark, tables_dir)
     folder = run_folder(spark, label)
     root = f"{folder}/trips"
-    publish_trips(clean_plan(raw, taxi_zones(spark, tables_dir), exact, config), root, file_years(raw),
-                  staging=f"{folder}/staging")
+    publish_trips(clean_plan(raw, taxi_zones(spark, tables_dir), exact, config), root, file_years(raw))
     return root
 
 

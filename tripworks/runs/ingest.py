@@ -74,7 +74,6 @@ class _Run:
         self.ledger = FileLedger(spark, f"{folder}/ledger")
         self.ledger.seed(read_table(spark, tables_dir, "file_ledger"))
         self.root = f"{folder}/trips"
-        self.staging = f"{folder}/staging"
 
     def rows_of(self, name: str) -> DataFrame:
         return self.raw.where(F.col("source_file") == name)
@@ -88,7 +87,7 @@ def ingest_new_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_new_files_at(spark: SparkSession, tables_dir: str, now: dt.datetime | None) -> DataFrame:
     """:func:`ingest_new_files` with a fixed run time (the clock when ``now`` is None)."""
     run = _Run(spark, tables_dir, "ingest_new_files")
-    ingest.ingest_new_files(run.listing, run.rows_of, run.zones, run.ledger, run.root, run.staging, now=now)
+    ingest.ingest_new_files(run.listing, run.rows_of, run.zones, run.ledger, run.root, now=now)
     return run.ledger.state()
 
 
@@ -100,5 +99,5 @@ def resume_stalled_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resume_stalled_files_at(spark: SparkSession, tables_dir: str, now: dt.datetime | None) -> DataFrame:
     """:func:`resume_stalled_files` with a fixed run time (the clock when ``now`` is None)."""
     run = _Run(spark, tables_dir, "resume_stalled_files")
-    ingest.resume_stalled_files(run.listing, run.rows_of, run.zones, run.ledger, run.root, run.staging, now=now)
+    ingest.resume_stalled_files(run.listing, run.rows_of, run.zones, run.ledger, run.root, now=now)
     return run.ledger.state().select("file_name", "status", "transformed_at")

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tripworks.functions.columns import parse_trip_time
 from tripworks.plans.cleaning import clean_trips
 from tripworks.runs.cleaning import CLEAN_TRIPS_EXACT_SQL, RULE_STEPS_SQL, clean_and_publish
-from tripworks.session import run_folder
 from tripworks.sources.published import publish_trips, read_published, register_table, scan_period as scan
 from tripworks.sources.tables import taxi_zones, trip_records
 
@@ -53,7 +52,7 @@ def reload_year_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     partial = raw.where((F.col("source_file") == f"{RELOAD_YEAR}_taxi_data.csv")
                         & F.month(pickup).isin(RELOAD_MONTHS))
     cleaned = clean_trips(partial, taxi_zones(spark, tables_dir), exact=True)
-    publish_trips(cleaned, root, [RELOAD_YEAR], staging=f"{run_folder(spark, 'reload_staging')}/staging")
+    publish_trips(cleaned, root, [RELOAD_YEAR])
     return read_published(spark, root).groupBy("year", "month").agg(F.count(F.lit(1)).alias("trips"))
 
 

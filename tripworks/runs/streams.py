@@ -78,7 +78,7 @@ def stream_ingest_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_ingest_trip_files")
     root = f"{folder}/trips"
     query = jobs.publish_trip_files(_stream(spark, tables_dir), taxi_zones(spark, tables_dir), root,
-                                    f"{folder}/staging", f"{folder}/checkpoint", exact=True)
+                                    f"{folder}/checkpoint", exact=True)
     query.awaitTermination()
     return read_published(spark, root)
 

@@ -38,25 +38,25 @@ def _write_year(df: DataFrame, root: str, year: int) -> None:
     )
 
 
-def publish_trips(clean: DataFrame, root: str, years: Iterable[int], staging: str | None = None) -> None:
+def publish_trips(clean: DataFrame, root: str, years: Iterable[int]) -> None:
     """Replaces each year of ``years`` under ``root`` with the rows of ``clean``.
 
-    A year without rows is emptied.  With several years, the rows are first
-    written once, partitioned, to ``staging`` (a folder of this run), and each
-    year is then copied from its own staged partition, so the cleaning plan
-    runs once however many years are loaded.
+    A year without rows is emptied.  One year is a static overwrite of its
+    folder.  With several years, each year's folder is first replaced by an
+    empty one, then all rows are appended in one partitioned write, so the
+    cleaning plan runs once and the rows are written once however many years
+    are loaded.  Like any overwrite this is not atomic: a failed load leaves
+    its years incomplete until it is run again.
     """
     years = sorted(set(years))
-    clean = clean.select(*CLEAN_COLUMNS)
+    clean = clean.select(*CLEAN_COLUMNS).where(F.col("year").isin(years))
     if len(years) == 1:
-        _write_year(clean.where(F.col("year") == years[0]), root, years[0])
+        _write_year(clean, root, years[0])
         return
-    if staging is None:
-        raise ValueError("several years need a staging folder")
-    clean.hint("rebalance", "year", "month").write.mode("errorifexists").partitionBy("year", "month").parquet(staging)
-    staged = read_published(clean.sparkSession, staging)
+    empty = clean.sparkSession.createDataFrame([], CLEAN_SCHEMA)
     for year in years:
-        _write_year(staged.where(F.col("year") == year), root, year)
+        _write_year(empty, root, year)
+    clean.hint("rebalance", "year", "month").write.mode("append").partitionBy("year", "month").parquet(root)
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:

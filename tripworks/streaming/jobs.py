@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -64,7 +62,7 @@ def route_trips(stream: DataFrame, valid_sink: str, quarantine_sink: str, checkp
     return writer.start()
 
 
-def publish_trip_files(stream: DataFrame, zones: DataFrame, root: str, staging: str, checkpoint: str,
+def publish_trip_files(stream: DataFrame, zones: DataFrame, root: str, checkpoint: str,
                        exact: bool = True, once: bool = True,
                        config: CleaningConfig = DEFAULT_CONFIG) -> StreamingQuery:
     """Cleans each arriving file whole and replaces its year in the published table.
@@ -78,8 +76,7 @@ def publish_trip_files(stream: DataFrame, zones: DataFrame, root: str, staging:
         batch = batch.persist()
         years = [r["year"] for r in with_source_year(batch.select("source_file").distinct()).select("year").distinct().collect()]
         if years:
-            publish_trips(clean_trips(batch, zones, exact, config), root, years,
-                          staging=f"{staging}/{batch_id}-{uuid.uuid4().hex[:8]}")
+            publish_trips(clean_trips(batch, zones, exact, config), root, years)
         batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
