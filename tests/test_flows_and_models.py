@@ -32,8 +32,9 @@ def _power_iteration(nodes, edges, damping=0.85, tol=1e-12):
 def test_zone_flow_rank_matches_power_iteration(spark, small):
     clean = exact_clean(spark, small)
     got = {r["location_id"]: r["score"] for r in flows.zone_flow_rank(clean).collect()}
-    edges = [(r["src"], r["dst"], r["w"]) for r in flows.flow_edges(clean).collect()]
-    nodes = sorted(r["node"] for r in flows.flow_nodes(clean).collect())
+    pairs = flows.zone_pairs(clean)
+    edges = [(r["src"], r["dst"], r["w"]) for r in flows.flow_edges(pairs).collect()]
+    nodes = sorted(r["node"] for r in flows.flow_nodes(pairs).collect())
     expected = _power_iteration(nodes, edges)
     assert set(got) == set(expected)
     assert sum(got.values()) == pytest.approx(1.0, abs=1e-9)

@@ -33,18 +33,12 @@ def column_bounds(valid: DataFrame, exact: bool = True, config: CleaningConfig =
     A column without values in a year gets ``[0, +inf]``.
     """
     stats = _statistics(valid, exact, config).where(F.col("measure") != FLOOR_MEASURE)
-    years = valid.select("year").distinct()
-    names = F.explode(F.array(*[F.lit(c) for c in BOUNDED_COLUMNS])).alias("column_name")
-    grid = years.select("year", names)
     lo, hi = quantile_label(config.lower_quantile), quantile_label(config.upper_quantile)
-    return (
-        grid.join(stats.withColumnRenamed("measure", "column_name"), ["year", "column_name"], "left")
-        .select(
-            "year",
-            "column_name",
-            F.coalesce(F.col(lo), F.lit(0.0)).alias("lo"),
-            F.coalesce(F.col(hi), F.lit(float("inf"))).alias("hi"),
-        )
+    return stats.select(
+        "year",
+        F.col("measure").alias("column_name"),
+        F.coalesce(F.col(lo), F.lit(0.0)).alias("lo"),
+        F.coalesce(F.col(hi), F.lit(float("inf"))).alias("hi"),
     )
 
 
@@ -52,20 +46,13 @@ def fare_floor(valid: DataFrame, exact: bool = True, config: CleaningConfig = DE
     """``year, min_fare``: the floor percentile of positive effective fares, 0.0 if none."""
     label = quantile_label(config.floor_quantile)
     positive = valid.select("year", F.when(F.col("effective_fare") > 0, F.col("effective_fare")).alias("ef"))
-    stats = _floor_only(positive, exact, config)
-    return (
-        valid.select("year").distinct()
-        .join(stats, "year", "left")
-        .select("year", F.coalesce(F.col(label), F.lit(0.0)).alias("min_fare"))
-    )
-
-
-def _floor_only(positive: DataFrame, exact: bool, config: CleaningConfig) -> DataFrame:
     measures = {FLOOR_MEASURE: F.col("ef")}
     qs = [config.floor_quantile]
     if exact:
-        return exact_percentiles(positive, ["year"], measures, qs).drop("measure")
-    return approx_percentiles(positive, ["year"], measures, qs, config.approx_accuracy).drop("measure")
+        stats = exact_percentiles(positive, ["year"], measures, qs)
+    else:
+        stats = approx_percentiles(positive, ["year"], measures, qs, config.approx_accuracy)
+    return stats.select("year", F.coalesce(F.col(label), F.lit(0.0)).alias("min_fare"))
 
 
 def trim_bounds(valid: DataFrame, exact: bool = True, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:

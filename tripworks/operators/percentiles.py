@@ -4,7 +4,8 @@ Exact percentiles follow one rule: P_q is the smallest value whose share of
 the group's non-NULL, non-NaN values at or below it is at least q.  They are
 computed by counting each distinct value (a map-side combined aggregate, so
 a hot group ships one row per distinct value, not one per trip), then a
-running count over the sorted distinct values of each group.  Memory grows
+running count over the sorted distinct values of each group.  NULL is kept
+as one more counted value, so group sizes come out of the same pass.  Memory grows
 with the number of distinct values, not with the rows.
 
 Approximate percentiles use Spark's quantile sketch with a bounded rank error.
@@ -42,8 +43,11 @@ def exact_percentiles(
 ) -> DataFrame:
     """Exact percentiles per group and measure.
 
-    Returns ``group_cols..., measure, q<millionths>...`` with one row per group
-    and measure that has at least one value.  Values are doubles.
+    Returns ``group_cols..., measure, rows, n, q<millionths>...``: one row per
+    group of ``df`` and measure, where ``rows`` counts the group's rows and
+    ``n`` its non-NULL, non-NaN values; a percentile is NULL when ``n`` is 0.
+    NULL values are counted as one more distinct value, so every group shows
+    up without a second pass over ``df``.
     """
     group_cols = list(group_cols)
     long = df.select(
@@ -52,23 +56,26 @@ def exact_percentiles(
             F.array(*[F.struct(F.lit(name).alias("measure"), nan_to_null(expr).alias("value"))
                       for name, expr in measures.items()])
         ).alias("m"),
-    ).select(*group_cols, "m.measure", "m.value").where(F.col("value").isNotNull())
+    ).select(*group_cols, "m.measure", "m.value")
     keys = [*group_cols, "measure"]
     counts = long.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("n_value"))
+    known = F.when(F.col("value").isNotNull(), F.col("n_value"))
     ordered = Window.partitionBy(*keys).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(*keys)
     ranked = counts.select(
         *keys,
         "value",
-        F.sum("n_value").over(ordered).alias("at_or_below"),
-        F.sum("n_value").over(whole).alias("n"),
+        F.sum(known).over(ordered).alias("at_or_below"),
+        F.coalesce(F.sum(known).over(whole), F.lit(0)).alias("n"),
+        F.sum("n_value").over(whole).alias("rows"),
     )
     picks = [
-        F.min(F.when(F.col("at_or_below") * F.lit(_SCALE) >= F.lit(_scaled(q)) * F.col("n"), F.col("value")))
+        F.min(F.when(F.col("value").isNotNull()
+                     & (F.col("at_or_below") * F.lit(_SCALE) >= F.lit(_scaled(q)) * F.col("n")), F.col("value")))
         .alias(quantile_label(q))
         for q in quantiles
     ]
-    return ranked.groupBy(*keys).agg(*picks)
+    return ranked.groupBy(*keys).agg(F.first("rows").alias("rows"), F.first("n").alias("n"), *picks)
 
 
 def approx_percentiles(
@@ -78,10 +85,11 @@ def approx_percentiles(
     quantiles: Sequence[float],
     accuracy: int,
 ) -> DataFrame:
-    """Same shape as :func:`exact_percentiles`, from quantile sketches.
+    """``group_cols..., measure, q<millionths>...`` from quantile sketches.
 
-    Each result has a rank within ``n / accuracy`` of the exact one.  All
-    measures share one aggregation, so the input is read once.
+    Each result has a rank within ``n / accuracy`` of the exact one; a group
+    without values gets NULL.  All measures share one aggregation, so the
+    input is read once.
     """
     group_cols = list(group_cols)
     qs = F.array(*[F.lit(float(q)) for q in quantiles])
@@ -96,7 +104,6 @@ def approx_percentiles(
     ).alias("r")
     return (
         wide.select(*group_cols, rows)
-        .where(F.col("r.values").isNotNull())
         .select(*group_cols, F.col("r.measure").alias("measure"),
                 *[F.col("r.values")[i].alias(quantile_label(q)) for i, q in enumerate(quantiles)])
     )

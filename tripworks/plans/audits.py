@@ -89,19 +89,14 @@ def duplicate_trip_records(raw: DataFrame) -> DataFrame:
 
     Grouping on all columns treats NULL as equal to NULL and NaN as equal to NaN.
     """
-    groups = raw.groupBy(*TRIP_RECORD_COLUMNS).agg(_trips().alias("copies")).where(F.col("copies") > 1)
+    groups = raw.groupBy(*TRIP_RECORD_COLUMNS).agg(_trips().alias("copies"))
+    repeated = F.col("copies") > 1
     per_file = groups.groupBy("source_file").agg(
-        _trips().alias("groups"),
-        F.sum(F.col("copies") - 1).alias("extra_rows"),
-        F.sum((F.col("copies") - 1) * F.col("total_amount").cast("double")).alias("extra_total"),
-    )
-    files = raw.select("source_file").distinct()
-    return files.join(per_file, "source_file", "left").select(
-        "source_file",
-        F.coalesce(F.col("groups"), F.lit(0)).alias("groups"),
-        F.coalesce(F.col("extra_rows"), F.lit(0)).cast("long").alias("extra_rows"),
-        "extra_total",
+        F.count(F.when(repeated, 1)).alias("groups"),
+        F.coalesce(F.sum(F.when(repeated, F.col("copies") - 1)), F.lit(0)).cast("long").alias("extra_rows"),
+        F.sum(F.when(repeated, (F.col("copies") - 1) * F.col("total_amount").cast("double"))).alias("extra_total"),
     )
+    return per_file
 
 
 def total_amount_mismatch(raw: DataFrame, tolerance: float = 0.011) -> DataFrame:

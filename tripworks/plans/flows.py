@@ -13,18 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def flow_edges(clean: DataFrame) -> DataFrame:
-    """``src, dst, w``: trips between two known zones, self-loops included."""
-    pairs = clean.where(F.col("pu_location_id").isNotNull() & F.col("do_location_id").isNotNull())
-    return pairs.groupBy(F.col("pu_location_id").alias("src"), F.col("do_location_id").alias("dst")).agg(
+def zone_pairs(clean: DataFrame) -> DataFrame:
+    """``pu, do, w``: trips per pickup and drop-off id, NULL ids included."""
+    return clean.groupBy(F.col("pu_location_id").alias("pu"), F.col("do_location_id").alias("do")).agg(
         F.count(F.lit(1)).cast("double").alias("w"))
 
 
-def flow_nodes(clean: DataFrame) -> DataFrame:
+def flow_edges(pairs: DataFrame) -> DataFrame:
+    """``src, dst, w``: trips between two known zones, self-loops included."""
+    return pairs.where(F.col("pu").isNotNull() & F.col("do").isNotNull()).select(
+        F.col("pu").alias("src"), F.col("do").alias("dst"), "w")
+
+
+def flow_nodes(pairs: DataFrame) -> DataFrame:
     """Every known pickup or drop-off zone."""
-    pu = clean.select(F.col("pu_location_id").alias("node"))
-    do = clean.select(F.col("do_location_id").alias("node"))
-    return pu.union(do).where(F.col("node").isNotNull()).distinct()
+    ends = pairs.select(F.explode(F.array("pu", "do")).alias("node"))
+    return ends.where(F.col("node").isNotNull()).distinct()
 
 
 def zone_flow_rank(clean: DataFrame, damping: float = 0.85, tolerance: float = 1e-10,
@@ -35,10 +39,12 @@ def zone_flow_rank(clean: DataFrame, damping: float = 0.85, tolerance: float = 1
     outgoing trips they jump to any zone.  Scores sum to 1.  Iterates until
     the L1 change is below ``tolerance``.
     """
-    edges = flow_edges(clean)
+    # The trips are aggregated to zone pairs once; everything after reads that checkpoint.
+    pairs = zone_pairs(clean).checkpoint()
+    edges = flow_edges(pairs)
     out = edges.groupBy("src").agg(F.sum("w").alias("out"))
     edges = edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p")).checkpoint()
-    nodes = flow_nodes(clean).join(out.withColumnRenamed("src", "node"), "node", "left").select(
+    nodes = flow_nodes(pairs).join(out.withColumnRenamed("src", "node"), "node", "left").select(
         "node", F.col("out").isNull().alias("dangling")).checkpoint()
     n = nodes.count()
     if n == 0:

@@ -172,23 +172,11 @@ def rate_code_mix(clean: DataFrame) -> DataFrame:
         _trips(), F.avg(_dbl("total_amount")).alias("avg_total"), F.avg(_dbl("fare_amount")).alias("avg_fare"))
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    joined = left.join(right, cond, how)
-    return joined.select(*[left[k] for k in keys], *[left[c] for c in left.columns if c not in keys],
-                         *[right[c] for c in right.columns if c not in keys])
-
-
 def median_fare_by_zone(clean: DataFrame) -> DataFrame:
-    """Exact median total per year and pickup zone, with the group's trips."""
+    """Exact median total per year and pickup zone, with the group's trips, in one pass."""
     keys = ["year", "pu_location_id"]
-    counts = clean.groupBy(*keys).agg(_trips())
-    med = exact_percentiles(clean, keys, {"total_amount": F.col("total_amount")}, [0.5]).select(
-        *keys, F.col(quantile_label(0.5)).alias("median_total"))
-    return _null_safe_join(counts, med, keys, "left")
+    med = exact_percentiles(clean, keys, {"total_amount": F.col("total_amount")}, [0.5])
+    return med.select(*keys, F.col("rows").alias("trips"), F.col(quantile_label(0.5)).alias("median_total"))
 
 
 def approx_median_fare_by_zone(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -203,12 +191,9 @@ def approx_median_fare_by_zone(clean: DataFrame, accuracy: int = 10_000) -> Data
 def fare_deciles_by_year(clean: DataFrame) -> DataFrame:
     qs = [round(0.1 * i, 1) for i in range(1, 10)]
     wide = exact_percentiles(clean, ["year"], {"fare_amount": F.col("fare_amount")}, qs)
-    years = clean.select("year").distinct()
-    grid = years.select("year", F.explode(F.array(*[F.lit(q) for q in qs])).alias("q"))
-    long = wide.select("year", F.explode(F.array(*[
+    return wide.select("year", F.explode(F.array(*[
         F.struct(F.lit(q).alias("q"), F.col(quantile_label(q)).alias("value")) for q in qs
     ])).alias("d")).select("year", "d.q", "d.value")
-    return grid.join(long, ["year", "q"], "left")
 
 
 def distance_fare_fit(clean: DataFrame) -> DataFrame:
