@@ -116,9 +116,19 @@ def zone_revenue_rank_change(clean: DataFrame) -> DataFrame:
     agg = clean.where(F.col("Zone").isNotNull()).groupBy("year", "Zone").agg(
         F.sum(_dbl("total_amount")).alias("revenue"))
     ranked = agg.withColumn("rank", _rank_by("revenue", "year"))
-    prev = ranked.select((F.col("year") + 1).alias("year"), "Zone", F.col("rank").alias("prev_rank"))
-    return ranked.join(prev, ["year", "Zone"], "left").select(
-        "year", "Zone", "revenue", "rank", "prev_rank", (F.col("prev_rank") - F.col("rank")).alias("rank_change"))
+    prev_rank = _previous(ranked, "rank", "year", "Zone")
+    return ranked.select("year", "Zone", "revenue", "rank", prev_rank.alias("prev_rank")).withColumn(
+        "rank_change", F.col("prev_rank") - F.col("rank"))
+
+
+def _previous(rows: DataFrame, value: str, period: str, *key: str) -> Column:
+    """``value`` of the same key in the period just before, NULL if that period has no row.
+
+    A lag over the key's aggregated rows reads the input once, where a
+    self-join would plan it twice.
+    """
+    w = Window.partitionBy(*key).orderBy(period)
+    return F.when(F.lag(period).over(w) == F.col(period) - 1, F.lag(value).over(w))
 
 
 def zone_monthly_metrics(clean: DataFrame, zone: int = MAIN_AIRPORT_ZONE) -> DataFrame:
@@ -233,14 +243,11 @@ def cumulative_monthly_revenue(clean: DataFrame) -> DataFrame:
 def month_over_month_change(clean: DataFrame) -> DataFrame:
     """Monthly revenue per service zone against the previous calendar month."""
     monthly = clean.groupBy("service_zone", "year", "month").agg(F.sum(_dbl("total_amount")).alias("revenue"))
-    index = F.col("year") * 12 + F.col("month") - 1
-    cur = monthly.withColumn("idx", index)
-    prev = monthly.select(F.col("service_zone").alias("p_zone"), (index + 1).alias("p_idx"),
-                          F.col("revenue").alias("prev_revenue"))
-    joined = cur.join(prev, cur["service_zone"].eqNullSafe(prev["p_zone"]) & (cur["idx"] == prev["p_idx"]), "left")
+    indexed = monthly.withColumn("idx", F.col("year") * 12 + F.col("month") - 1)
+    with_prev = indexed.withColumn("prev_revenue", _previous(indexed, "revenue", "idx", "service_zone"))
     change = F.when(F.col("prev_revenue") != 0,
                     _pct(F.col("revenue") - F.col("prev_revenue"), F.col("prev_revenue")))
-    return joined.select("service_zone", "year", "month", "revenue", "prev_revenue", change.alias("change_pct"))
+    return with_prev.select("service_zone", "year", "month", "revenue", "prev_revenue", change.alias("change_pct"))
 
 
 def approx_distinct_routes(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -320,9 +327,7 @@ def borough_revenue_share(clean: DataFrame) -> DataFrame:
 def yoy_zone_revenue_growth(clean: DataFrame, months: Sequence[int] = range(1, 7)) -> DataFrame:
     half = clean.where(F.col("pu_location_id").isNotNull() & F.col("month").isin(list(months)))
     agg = half.groupBy("pu_location_id", "year").agg(F.sum(_dbl("total_amount")).alias("h1_revenue"))
-    prev = agg.select("pu_location_id", (F.col("year") + 1).alias("year"),
-                      F.col("h1_revenue").alias("prev_h1_revenue"))
-    out = agg.join(prev, ["pu_location_id", "year"], "left")
+    out = agg.withColumn("prev_h1_revenue", _previous(agg, "h1_revenue", "year", "pu_location_id"))
     change = F.when(F.col("prev_h1_revenue") != 0,
                     _pct(F.col("h1_revenue") - F.col("prev_h1_revenue"), F.col("prev_h1_revenue")))
     return out.select("pu_location_id", "year", "h1_revenue", "prev_h1_revenue", change.alias("change_pct"))
