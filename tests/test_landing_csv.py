@@ -42,3 +42,19 @@ def test_unseen_files_in_a_real_landing_folder(spark, small, tmp_path):
     ledger = spark.createDataFrame([(names[0], "done")], "file_name string, status string")
     unseen = unseen_files(read_landing_dir(spark, str(landing)), ledger)
     assert sorted(r["file_name"] for r in unseen.collect()) == names[1:]
+
+
+def test_command_line_clean(spark, small, tmp_path, bag):
+    from tripworks.__main__ import main
+    from tripworks.sources.published import read_published
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    names = _write_landing(small, landing)
+    zones_csv = tmp_path / "taxi_zones.csv"
+    pq.read_table(table_path(small, "taxi_zones")).to_pandas().to_csv(zones_csv, index=False)
+    out = tmp_path / "trips"
+    assert main(["clean", "--zones", str(zones_csv), "--out", str(out), "--exact",
+                 *[str(landing / n) for n in names]]) == 0
+    expected = clean_trips(trip_records(spark, small), taxi_zones(spark, small), exact=True)
+    assert bag(read_published(spark, str(out)).collect()) == bag(expected.collect())
