@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -46,11 +45,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
-    """A new folder for one run of a job, under the shared checkpoint folder."""
+    """A new folder name for one run of a job, under the shared checkpoint folder.
+
+    Nothing is created here; Spark creates the folder on the first write.
+    """
     root = checkpoint_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
-    path = f"{root}/tripworks/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root}/tripworks/{label}-{uuid.uuid4().hex[:12]}"
