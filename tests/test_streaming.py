@@ -7,7 +7,7 @@ import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
 from tripworks.plans.cleaning import clean_trips
-from tripworks.plans.audits import quarantined_trips
+from tripworks.plans.audits import accepted_trips, quarantined_trips
 from tripworks.sources.published import read_published
 from tripworks.sources.tables import table_path, taxi_zones, trip_records
 from tripworks.streaming import jobs
@@ -54,6 +54,7 @@ def test_quarantine_stream_routes_each_row_once(spark, small, tmp_path, bag):
     got_q = read_batches(spark, quarantine, QUARANTINE_SCHEMA)
     got_v = read_batches(spark, valid, TRIP_RECORD_SCHEMA)
     assert bag(got_q.collect()) == bag(quarantined_trips(raw).collect())
+    assert bag(got_v.collect()) == bag(accepted_trips(raw).collect())
     assert got_q.count() + got_v.count() == raw.count()
 
 
@@ -72,3 +73,22 @@ def test_zone_hour_counts_survive_restarts(spark, small, tmp_path, bag):
     expected = valid_trips(trip_records(spark, small)).groupBy(
         "pu_location_id", F.date_trunc("hour", "tpep_pickup_datetime").alias("window_start")).count()
     assert bag(got.collect()) == bag(expected.collect())
+
+
+def test_daily_revenue_survives_restarts(spark, small, tmp_path, bag):
+    from tripworks.operators.validation import valid_trips
+    from tripworks.runs.streams import DAILY_REVENUE_SCHEMA
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    names = _files(spark, small)
+    sink, ck = str(tmp_path / "sink"), str(tmp_path / "ck")
+    for batch in (names[:2], names[2:], []):
+        _land(small, landing, batch)
+        stream = trip_record_stream(spark, str(landing), files_per_trigger=1)
+        jobs.run_to_batch_log(jobs.daily_revenue(stream), sink, ck).awaitTermination()
+    got = latest_per_key(spark, sink, DAILY_REVENUE_SCHEMA, ["pickup_date"])
+    expected = valid_trips(trip_records(spark, small)).groupBy(
+        F.to_date("tpep_pickup_datetime").alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("trips"), F.sum(F.col("total_amount").cast("double")).alias("gross"))
+    assert bag(got.collect()) == bag(expected.collect())
