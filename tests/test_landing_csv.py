@@ -58,3 +58,13 @@ def test_command_line_clean(spark, small, tmp_path, bag):
                  *[str(landing / n) for n in names]]) == 0
     expected = clean_trips(trip_records(spark, small), taxi_zones(spark, small), exact=True)
     assert bag(read_published(spark, str(out)).collect()) == bag(expected.collect())
+
+
+def test_input_file_years_come_from_the_listing(spark, small, tmp_path):
+    from tripworks.sources.trips import input_file_years
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    names = _write_landing(small, landing)
+    raw = read_trip_csv(spark, [str(landing / n) for n in names])
+    assert input_file_years(raw) == sorted(int(n.split("_")[0]) for n in names)

@@ -47,13 +47,14 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session()
     if args.command == "clean":
         from tripworks.plans.cleaning import clean_trips
-        from tripworks.sources.published import file_years, publish_trips
-        from tripworks.sources.trips import read_trip_csv
+        from tripworks.sources.published import publish_trips
+        from tripworks.sources.trips import input_file_years, read_trip_csv
         from tripworks.sources.zones import read_zone_csv, zone_lookup
 
         raw = read_trip_csv(spark, args.files)
         zones = zone_lookup(read_zone_csv(spark, args.zones))
-        publish_trips(clean_trips(raw, zones, exact=args.exact, config=DEFAULT_CONFIG), args.out, file_years(raw))
+        publish_trips(clean_trips(raw, zones, exact=args.exact, config=DEFAULT_CONFIG), args.out,
+                      input_file_years(raw))
         return 0
 
     from tripworks.runs.catalog import available_jobs

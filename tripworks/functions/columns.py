@@ -5,6 +5,9 @@ All of them stay inside whole-stage code generation: no Python runs per row.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -89,3 +92,15 @@ def zone_id(text: str | Column = "LocationID") -> Column:
 def base_name(key: str | Column = "key") -> Column:
     """Part of an object key after its last '/', surrounding blanks removed."""
     return F.trim(F.substring_index(_col(key), "/", -1))
+
+
+def declared_year(name: str) -> int:
+    """The year a file name declares, by the same rule as :func:`file_year`; no year is an error."""
+    text = name.split("_", 1)[0]
+    if not re.fullmatch(r"[+-]?\d+", text):
+        raise ValueError(f"trip file name has no year prefix: {name}")
+    return int(text)
+
+
+def declared_years(names: Iterable[str]) -> list[int]:
+    return sorted({declared_year(n) for n in names})

@@ -7,7 +7,6 @@ a file are cleaned and written by Spark.
 from __future__ import annotations
 
 import datetime as dt
-import re
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.config import DEFAULT_CONFIG, CleaningConfig
+from tripworks.functions.columns import declared_year
 from tripworks.plans.cleaning import clean_trips
 from tripworks.sources.landing import landing_names
 from tripworks.sources.ledger import FileLedger, state_of
@@ -49,14 +49,6 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
 
 
-def declared_year(name: str) -> int:
-    """The year before the first '_' of a file name, as the cleaning job reads it."""
-    text = name.split("_", 1)[0]
-    if not re.fullmatch(r"[+-]?\d+", text):
-        raise ValueError(f"trip file name has no year prefix: {name}")
-    return int(text)
-
-
 def load_file(name: str, rows_of: Callable[[str], DataFrame], zones: DataFrame, root: str,
               exact: bool, config: CleaningConfig) -> None:
     """Cleans one landing file and replaces its year in the published table."""

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripworks.functions.columns import declared_years
+
 from tripworks.schema import RAW_COLUMNS, RAW_TRIP_SCHEMA, TRIP_RECORD_COLUMNS, TRIP_RECORD_SCHEMA
 
 
@@ -30,6 +34,16 @@ def read_trip_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spread(df.select(name.alias("source_file"), *RAW_COLUMNS))
 
 
+def input_file_years(df: DataFrame) -> list[int]:
+    """Years declared by the names of the files ``df`` reads, from Spark's file listing.
+
+    No data is scanned, which matters for raw CSV, where a distinct over a
+    column would read every byte.
+    """
+    names = [unquote(path.rstrip("/").rsplit("/", 1)[-1]) for path in df.inputFiles()]
+    return declared_years(names)
+
+
 def read_trip_records(spark: SparkSession, path: str) -> DataFrame:
     """Reads a staged table of raw trip rows with its ``source_file`` column."""
     return spread(spark.read.schema(TRIP_RECORD_SCHEMA).parquet(path).select(*TRIP_RECORD_COLUMNS))
