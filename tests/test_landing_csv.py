@@ -68,3 +68,24 @@ def test_input_file_years_come_from_the_listing(spark, small, tmp_path):
     names = _write_landing(small, landing)
     raw = read_trip_csv(spark, [str(landing / n) for n in names])
     assert input_file_years(raw) == sorted(int(n.split("_")[0]) for n in names)
+
+
+def test_csv_stream_publishes_like_the_batch_job(spark, small, tmp_path, bag):
+    from tripworks.sources.published import read_published
+    from tripworks.streaming import jobs
+    from tripworks.streaming.sources import trip_csv_stream
+
+    staged = tmp_path / "staged"
+    staged.mkdir()
+    names = _write_landing(small, staged)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    zones = taxi_zones(spark, small)
+    root, ck = str(tmp_path / "trips"), str(tmp_path / "ck")
+    for batch in (names[:1], names[1:]):
+        for n in batch:
+            (landing / n).write_bytes((staged / n).read_bytes())
+        stream = trip_csv_stream(spark, str(landing), files_per_trigger=1)
+        jobs.publish_trip_files(stream, zones, root, ck).awaitTermination()
+    expected = clean_trips(trip_records(spark, small), zones, exact=True)
+    assert bag(read_published(spark, root).collect()) == bag(expected.collect())

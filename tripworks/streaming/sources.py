@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripworks.schema import TRIP_RECORD_COLUMNS, TRIP_RECORD_SCHEMA
+from tripworks.schema import RAW_COLUMNS, RAW_TRIP_SCHEMA, TRIP_RECORD_COLUMNS, TRIP_RECORD_SCHEMA
 
 
 def trip_record_stream(
@@ -21,3 +22,19 @@ def trip_record_stream(
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder).select(*TRIP_RECORD_COLUMNS)
+
+
+def trip_csv_stream(
+    spark: SparkSession, folder: str, glob: str = "*.csv", files_per_trigger: int | None = None
+) -> DataFrame:
+    """Raw trip rows of the headed CSV files arriving in ``folder``, bound by position.
+
+    Each row carries ``source_file``, the base name of its file, as the batch
+    reader does.
+    """
+    reader = (spark.readStream.schema(RAW_TRIP_SCHEMA).option("header", True).option("mode", "PERMISSIVE")
+              .option("pathGlobFilter", glob))
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return reader.csv(folder).select(name.alias("source_file"), *RAW_COLUMNS)
