@@ -78,3 +78,12 @@ def test_shares_sum_to_one_hundred_with_a_null_borough(spark):
     out = reports.borough_revenue_share(_clean(spark, rows)).collect()
     assert sum(r["share_pct"] for r in out) == pytest.approx(100.0)
     assert {r["Borough"] for r in out} == {"North", None}
+
+
+def test_revenue_column_is_a_parameter(spark):
+    rows = [(1, 2, 2022, 1, 30.0, 1.0, "A", "B"), (2, 2, 2022, 2, 20.0, 3.0, "B", "B")]
+    clean = _clean(spark, rows)
+    by_total = reports.annual_metrics(clean).first()
+    by_fare = reports.annual_metrics(clean, revenue="fare_amount").first()
+    assert by_total["revenue"] == 50.0 and by_fare["revenue"] == 40.0
+    assert by_fare["avg_trip_cost"] == 20.0

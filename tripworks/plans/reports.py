@@ -33,10 +33,10 @@ def _pct(part: Column, whole: Column) -> Column:
     return F.try_divide(part * F.lit(100.0), whole)
 
 
-def revenue_metrics(clean: DataFrame, by: Sequence[str]) -> DataFrame:
+def revenue_metrics(clean: DataFrame, by: Sequence[str], revenue: str = "total_amount") -> DataFrame:
     """Revenue, trips, average trip cost and average distance per group of ``by``."""
     agg = clean.groupBy(*by).agg(
-        F.sum(_dbl("total_amount")).alias("revenue"),
+        F.sum(_dbl(revenue)).alias("revenue"),
         _trips(),
         F.avg(_dbl("trip_distance")).alias("avg_distance"),
     )
@@ -44,8 +44,12 @@ def revenue_metrics(clean: DataFrame, by: Sequence[str]) -> DataFrame:
                       F.try_divide(F.col("revenue"), F.col("trips")).alias("avg_trip_cost"), "avg_distance")
 
 
-def annual_metrics(clean: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    return revenue_metrics(clean, ["year", *by])
+def annual_metrics(clean: DataFrame, by: Sequence[str] = (), revenue: str = "total_amount") -> DataFrame:
+    """Revenue metrics per year, optionally also by borough, zone or service zone.
+
+    ``revenue`` names the money column summed as revenue.
+    """
+    return revenue_metrics(clean, ["year", *by], revenue)
 
 
 def _period(clean: DataFrame, zone: int, year: int, months: Sequence[int]) -> DataFrame:
@@ -54,10 +58,11 @@ def _period(clean: DataFrame, zone: int, year: int, months: Sequence[int]) -> Da
     )
 
 
-def zone_period_metrics(clean: DataFrame, zone: int, year: int, months: Sequence[int]) -> DataFrame:
+def zone_period_metrics(clean: DataFrame, zone: int, year: int, months: Sequence[int],
+                        revenue: str = "total_amount") -> DataFrame:
     """One row for a pickup zone over some months of a year; no trips gives 0 and NULL averages."""
     agg = _period(clean, zone, year, months).agg(
-        F.coalesce(F.sum(_dbl("total_amount")), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum(_dbl(revenue)), F.lit(0.0)).alias("revenue"),
         _trips(),
         F.avg(_dbl("trip_distance")).alias("avg_distance"),
     )
@@ -65,7 +70,8 @@ def zone_period_metrics(clean: DataFrame, zone: int, year: int, months: Sequence
                       "avg_distance")
 
 
-def compare_periods(clean: DataFrame, zone: int, base_year: int, year: int, months: Sequence[int]) -> DataFrame:
+def compare_periods(clean: DataFrame, zone: int, base_year: int, year: int, months: Sequence[int],
+                    revenue: str = "total_amount") -> DataFrame:
     """The same months of two years side by side: one row per metric with change and % change."""
     period = clean.where(
         (F.col("pu_location_id") == zone) & F.col("month").isin(list(months)) & F.col("year").isin(base_year, year)
@@ -75,7 +81,7 @@ def compare_periods(clean: DataFrame, zone: int, base_year: int, year: int, mont
         return F.when(F.col("year") == y, c)
 
     agg = period.agg(
-        *[F.coalesce(F.sum(of(y, _dbl("total_amount"))), F.lit(0.0)).alias(f"revenue_{i}") for i, y in
+        *[F.coalesce(F.sum(of(y, _dbl(revenue))), F.lit(0.0)).alias(f"revenue_{i}") for i, y in
           enumerate((base_year, year))],
         *[F.count(of(y, F.lit(1))).cast("double").alias(f"trips_{i}") for i, y in enumerate((base_year, year))],
         *[F.avg(of(y, _dbl("trip_distance"))).alias(f"distance_{i}") for i, y in enumerate((base_year, year))],
@@ -104,10 +110,10 @@ def _rank_by(value: str, *partition: str) -> Column:
     return F.rank().over(Window.partitionBy(*partition).orderBy(F.col(value).desc()))
 
 
-def top_zones_by_revenue(clean: DataFrame, k: int = 10) -> DataFrame:
+def top_zones_by_revenue(clean: DataFrame, k: int = 10, revenue: str = "total_amount") -> DataFrame:
     """Top ``k`` pickup zones by revenue within each year, ties at the boundary kept."""
     agg = clean.where(F.col("Zone").isNotNull()).groupBy("year", "Zone").agg(
-        F.sum(_dbl("total_amount")).alias("revenue"), _trips())
+        F.sum(_dbl(revenue)).alias("revenue"), _trips())
     return agg.withColumn("rank", _rank_by("revenue", "year")).where(F.col("rank") <= k)
 
 
@@ -131,8 +137,8 @@ def _previous(rows: DataFrame, value: str, period: str, *key: str) -> Column:
     return F.when(F.lag(period).over(w) == F.col(period) - 1, F.lag(value).over(w))
 
 
-def zone_monthly_metrics(clean: DataFrame, zone: int = MAIN_AIRPORT_ZONE) -> DataFrame:
-    return revenue_metrics(clean.where(F.col("pu_location_id") == zone), ["year", "month"])
+def zone_monthly_metrics(clean: DataFrame, zone: int = MAIN_AIRPORT_ZONE, revenue: str = "total_amount") -> DataFrame:
+    return revenue_metrics(clean.where(F.col("pu_location_id") == zone), ["year", "month"], revenue)
 
 
 def airport_trip_share(clean: DataFrame) -> DataFrame:
