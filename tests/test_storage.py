@@ -168,3 +168,24 @@ def test_failed_write_stays_new_and_resume_loads_it(spark, tmp_path, staged):
     assert done == ["2024_taxi_data.csv"] and _state(ledger)["2024_taxi_data.csv"] == "done"
     assert {r["year"] for r in read_published(spark, root).collect()} == {2024}
     assert ingest.resume_stalled_files(listing, lambda n: raw, zones, ledger, root) == []
+
+
+def test_ingest_without_a_limit_loads_every_unseen_file(spark, tmp_path, staged):
+    raw, zones = staged
+    ledger = _ledger(spark, tmp_path, [("2022_taxi_data.csv", "done", None, None)])
+    listing = _listing(spark, ["2022_taxi_data.csv", "2023_taxi_data.csv", "2024_taxi_data.csv"])
+    root = str(tmp_path / "trips")
+    report = ingest.ingest_new_files(listing, lambda n: raw.where(F.col("source_file") == n), zones, ledger, root,
+                                     max_files=None, now=NOW)
+    assert report.loaded == ["2023_taxi_data.csv", "2024_taxi_data.csv"]
+    assert {r["year"] for r in read_published(spark, root).collect()} == {2023, 2024}
+
+
+def test_ingest_refuses_two_files_of_one_year(spark, tmp_path, staged):
+    raw, zones = staged
+    ledger = _ledger(spark, tmp_path, [("2022_taxi_data.csv", "done", None, None)])
+    listing = _listing(spark, ["2023_taxi_data.csv", "2023_taxi_data_fix.csv"])
+    report = ingest.ingest_new_files(listing, lambda n: raw, zones, ledger, str(tmp_path / "trips"),
+                                     max_files=None, now=NOW)
+    assert report.refused and report.loaded == []
+    assert _state(ledger) == {"2022_taxi_data.csv": "done"}
