@@ -1,4 +1,4 @@
-"""Thresholds of the cleaning job; the defaults reproduce the published job."""
+"""Thresholds and rules of the cleaning job."""
 
 from __future__ import annotations
 
@@ -14,13 +14,12 @@ class CleaningConfig:
     lower_quantile: float = 0.005
     upper_quantile: float = 0.995
     floor_quantile: float = 0.01
-    # Rank error of approximate percentiles, as a share of the values.  The published
-    # job allows 0.001; a tighter sketch keeps the result inside that budget whatever
-    # the partitioning.
+    # Rank error of approximate percentiles, as a share of the values.  The budget is
+    # 0.001; a tighter sketch keeps the result inside it whatever the partitioning.
     approx_relative_error: float = 0.0001
     # A lookup is broadcast only when its row count is at most this.
     broadcast_row_limit: int = 1_000_000
-    # Documented rules that the published job does not apply.
+    # Stricter rules, off by default: drop trips ending in their pickup zone and non-positive fares.
     drop_same_zone: bool = False
     require_positive_fare: bool = False
 
@@ -30,4 +29,4 @@ class CleaningConfig:
 
 
 DEFAULT_CONFIG = CleaningConfig()
-DOCUMENTED_CONFIG = CleaningConfig(drop_same_zone=True, require_positive_fare=True)
+STRICT_CONFIG = CleaningConfig(drop_same_zone=True, require_positive_fare=True)

@@ -41,7 +41,7 @@ def clean_trips(
 
     ``zones`` is a zone lookup as :func:`tripworks.sources.zones.zone_lookup`
     returns it.  ``exact`` selects exact percentiles; by default they are
-    approximate with a bounded rank error, as in the published job.
+    approximate with a bounded rank error.
     """
     kept = trimmed_trips(raw, exact, config)
     labelled = normalize_store_flag(with_payment_name(kept))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripworks.config import DEFAULT_CONFIG, DOCUMENTED_CONFIG, CleaningConfig
+from tripworks.config import DEFAULT_CONFIG, STRICT_CONFIG, CleaningConfig
 from tripworks.plans.cleaning import clean_trips as clean_plan
 from tripworks.session import run_folder
 from tripworks.sources.published import file_years, publish_trips, read_published
@@ -28,17 +28,17 @@ def clean_trips_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaning job with approximate percentiles, as the published job runs it."""
+    """The cleaning job with approximate percentiles of bounded rank error (the default)."""
     return read_published(spark, clean_and_publish(spark, tables_dir, "clean_trips", exact=False))
 
 
 def clean_trips_documented(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaning job plus the documented rules: no same-zone trips, positive fares only.
+    """The cleaning job with the stricter rules: no same-zone trips, positive fares only.
 
     The extra rules apply after the bounds, so they change no percentile.
     """
     return read_published(
-        spark, clean_and_publish(spark, tables_dir, "clean_trips_documented", exact=True, config=DOCUMENTED_CONFIG)
+        spark, clean_and_publish(spark, tables_dir, "clean_trips_documented", exact=True, config=STRICT_CONFIG)
     )
 
 
@@ -122,7 +122,7 @@ SELECT t.pu_location_id, t.vendor_id, t.pu AS tpep_pickup_datetime, t.dof AS tpe
 FROM trimmed t LEFT JOIN zones z ON t.pu_location_id = z.pu_location_id
 """
 
-# The documented rules on top of the exact cleaning rule.
+# The stricter rules on top of the exact cleaning rule.
 CLEAN_TRIPS_DOCUMENTED_SQL = f"""
 SELECT * FROM ({CLEAN_TRIPS_EXACT_SQL}) c
 WHERE coalesce(c.pu_location_id <> c.do_location_id, true) AND coalesce(c.fare_amount > 0, false)
