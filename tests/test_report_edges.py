@@ -11,7 +11,7 @@ from tripworks.schema import CLEAN_SCHEMA
 
 
 def _clean(spark, rows):
-    """Clean trips from (pu, do, year, month, total, distance, zone, borough); other columns fixed."""
+    """Made-up clean trips from (pu, do, year, month, total, distance, zone, borough); other columns fixed."""
     out = []
     for pu, do, year, month, total, distance, zone, borough in rows:
         pickup = dt.datetime(year, month, 10, 8, 0)
