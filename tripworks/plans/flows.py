@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripworks.session import checkpoint_root
+
 
 def zone_pairs(clean: DataFrame) -> DataFrame:
     """``pu, do, w``: trips per pickup and drop-off id, NULL ids included."""
@@ -39,6 +41,7 @@ def zone_flow_rank(clean: DataFrame, damping: float = 0.85, tolerance: float = 1
     outgoing trips they jump to any zone.  Scores sum to 1.  Iterates until
     the L1 change is below ``tolerance``.
     """
+    checkpoint_root(clean.sparkSession)
     # The trips are aggregated to zone pairs once; everything after reads that checkpoint.
     pairs = zone_pairs(clean).checkpoint()
     edges = flow_edges(pairs)

@@ -31,17 +31,19 @@ def build_session(master: str | None = None, app_name: str = "tripworks", **conf
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session without that setting gets a folder of its own, and
-    then the setting is filled in so that ``DataFrame.checkpoint`` uses it.
+    The folder is also registered with the SparkContext, so that
+    ``DataFrame.checkpoint`` writes there.  Only a local session without that
+    setting gets a folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="tripworks-checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="tripworks-checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def run_folder(spark: SparkSession, label: str) -> str:
@@ -49,7 +51,4 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
     Nothing is created here; Spark creates the folder on the first write.
     """
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return f"{root}/tripworks/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/tripworks/{label}-{uuid.uuid4().hex[:12]}"
