@@ -27,3 +27,26 @@ def test_report_reads_only_the_columns_it_needs(spark, small):
 def test_reports_combine_before_the_shuffle(spark, small):
     plan = _plan(reports.monthly_zone_revenue(spark, small))
     assert "partial_count" in plan or "partial_sum" in plan
+
+
+def _plan_only_jobs():
+    """Jobs that only plan (no write, fit or stream), from the job catalog."""
+    from tripworks.runs import audits, ingest
+    from tripworks.runs import reports as report_jobs
+    from tripworks.runs.catalog import available_jobs
+
+    modules = {report_jobs.__name__, audits.__name__, ingest.__name__}
+    writing = {"quarantine_bad_trips", "ingest_new_files", "resume_stalled_files"}
+    return sorted(name for name, fn in available_jobs().items() if fn.__module__ in modules and name not in writing)
+
+
+def test_no_job_plans_a_cross_join_or_python(spark, small):
+    from tripworks.runs.catalog import available_jobs
+
+    jobs = available_jobs()
+    names = _plan_only_jobs()
+    assert len(names) > 40
+    for name in names:
+        plan = _plan(jobs[name](spark, small))
+        for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+            assert node not in plan, (name, node)
