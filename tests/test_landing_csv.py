@@ -89,3 +89,20 @@ def test_csv_stream_publishes_like_the_batch_job(spark, small, tmp_path, bag):
         jobs.publish_trip_files(stream, zones, root, ck).awaitTermination()
     expected = clean_trips(trip_records(spark, small), zones, exact=True)
     assert bag(read_published(spark, root).collect()) == bag(expected.collect())
+
+
+def test_csv_quarantine_stream_routes_each_row_once(spark, small, tmp_path, bag):
+    from tripworks.plans.audits import accepted_trips, quarantined_trips
+    from tripworks.schema import QUARANTINE_SCHEMA, TRIP_RECORD_SCHEMA
+    from tripworks.streaming import jobs
+    from tripworks.streaming.sinks import read_batches
+    from tripworks.streaming.sources import trip_csv_stream
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    names = _write_landing(small, landing)
+    valid, quarantine = str(tmp_path / "valid"), str(tmp_path / "q")
+    jobs.route_trips(trip_csv_stream(spark, str(landing)), valid, quarantine, str(tmp_path / "ck")).awaitTermination()
+    raw = read_trip_csv(spark, [str(landing / n) for n in names])
+    assert bag(read_batches(spark, quarantine, QUARANTINE_SCHEMA).collect()) == bag(quarantined_trips(raw).collect())
+    assert bag(read_batches(spark, valid, TRIP_RECORD_SCHEMA).collect()) == bag(accepted_trips(raw).collect())
