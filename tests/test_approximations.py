@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tripworks.operators.outliers import column_bounds, fare_floor
@@ -117,3 +119,21 @@ def test_approximate_cleaning_differs_only_between_bounds(spark, small, bag):
         lo_e, lo_a = max(e["total_lo"], e["min_fare"]), max(a["total_lo"], a["min_fare"])
         assert (between(d, e["distance_lo"], a["distance_lo"]) or between(d, e["distance_hi"], a["distance_hi"])
                 or between(t, lo_e, lo_a) or between(t, e["total_hi"], a["total_hi"]))
+
+
+_values = st.one_of(st.none(), st.just(float("nan")), st.just(-0.0), st.just(0.0),
+                    st.floats(min_value=-1000, max_value=1000, allow_nan=False).map(lambda v: round(v, 2)))
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.integers(0, 2), _values), min_size=1, max_size=60),
+       q=st.sampled_from([0.005, 0.01, 0.25, 0.5, 0.995, 1.0]))
+def test_exact_percentiles_property(spark, rows, q):
+    df = spark.createDataFrame(rows, "g int, v double")
+    got = {r["g"]: r for r in exact_percentiles(df, ["g"], {"v": F.col("v")}, [q]).collect()}
+    assert set(got) == {g for g, _ in rows}
+    for g in got:
+        values = [v for gg, v in rows if gg == g]
+        expected = _exact([0.0 if v == 0 else v for v in values], q)
+        assert got[g][quantile_label(q)] == expected
+        assert got[g]["rows"] == len(values)
