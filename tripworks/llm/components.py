@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from tripworks.session import checkpoint_root
+
 
 def _towards_minimum(edges: DataFrame, upwards: bool) -> DataFrame:
     """Link the neighbours of every node to the smallest node among them and itself.
@@ -28,6 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     round writes its edges to the session's checkpoint folder, so lost executors cost at most one round.
     The number of rounds grows with the logarithm of the longest path.
     """
+    checkpoint_root(edges.sparkSession)
     current = (edges.select(F.least("a", "b").alias("low"), F.greatest("a", "b").alias("high"))
                .where("a IS NOT NULL AND b IS NOT NULL AND a != b").distinct().checkpoint())
     state = None

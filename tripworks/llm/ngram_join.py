@@ -30,7 +30,7 @@ from tripworks.llm.text_arrays import mix, shingle_sets
 from tripworks.session import checkpoint_root
 
 #: Counters of shingle frequencies, shared by all shingles with the same low bits.
-COUNTERS = 1 << 16
+COUNTERS = 1 << 17
 #: Shingles that one side of a tile holds at most, but for a single larger document.
 TILE_SHINGLES = 1_000_000
 
@@ -58,6 +58,10 @@ def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
 
 def _set_rows(docs: DataFrame, width: int, threshold: Fraction, counts: np.ndarray) -> DataFrame:
     """doc_id, n_shingles, node and the rarest shingles, one of which any similar set must share."""
+    # Shingles of passages that many documents share stand out from the counters' usual values and come last.
+    usual = np.median(counts)
+    common = np.where(counts > usual + 6 * math.sqrt(usual) + 3, counts, 0)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, nodes, rarest = [], [], []
@@ -69,7 +73,7 @@ def _set_rows(docs: DataFrame, width: int, threshold: Fraction, counts: np.ndarr
                 if kept < 2 and n < threshold * (n + 1):  # only an equal set is similar
                     rarest.append(np.zeros(0, np.int64))
                     continue
-                order = np.lexsort((shingles, counts[shingles & np.uint64(COUNTERS - 1)]))
+                order = np.lexsort((shingles, common[shingles & np.uint64(COUNTERS - 1)]))
                 rarest.append(shingles[order[:kept]].view(np.int64))
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in rarest]))).astype(np.int32)
             keys = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *rarest])))
@@ -185,9 +189,13 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: Fraction = Fracti
     counts = _shingle_counts(docs, width)
     sets = _set_rows(docs, width, threshold, counts).checkpoint()
     nodes = sets.where("doc_id IS NOT NULL AND size(rarest) > 0")
-    keys = (nodes.groupBy("node").agg(F.first("rarest").alias("rarest")).select("node", F.explode("rarest").alias("shingle"))
-            .withColumn("first", F.min("node").over(Window.partitionBy("shingle"))))
-    clusters = connected_components(keys.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")))
+    keys = nodes.groupBy("node").agg(F.first("rarest").alias("rarest"), F.first("n_shingles").alias("n")).select("node", "n", F.explode("rarest").alias("shingle"))
+    # Ordered by size, each node with a shingle is tied to the one before it, if their sizes can be similar: then
+    # every similar pair with that shingle is tied through the nodes between.
+    ordered = Window.partitionBy("shingle").orderBy("n", "node")
+    ties = (keys.select("node", "n", F.lag("node").over(ordered).alias("other"), F.lag("n").over(ordered).alias("smaller"))
+            .where(F.col("smaller") * threshold.denominator >= F.col("n") * threshold.numerator))
+    clusters = connected_components(ties.select(F.col("other").alias("a"), F.col("node").alias("b")))
     members = (nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
                .join(clusters.withColumnRenamed("component", "cluster"), "node")).checkpoint()
     texts = docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")

@@ -66,10 +66,10 @@ def text_slices(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, n
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and for each row the position of its first word (one more at the end)."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and byte lengths of all words in order, and for each row the position of its first word (one more at the end)."""
     if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
     inside = ~_SEPARATOR[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
@@ -78,21 +78,24 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTES[data] * _power(_MULTIPLIER, len(data)), out=sums[1:])
     hashes = mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return hashes, ends - starts, np.searchsorted(starts, offsets)
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
     """For each row the sorted distinct hashes of its `width`-word shingles.
 
-    A row with fewer words has one shingle, the whole sequence; one without words has none.
+    A row with fewer words has one shingle, the whole sequence; one without words has none.  The first six bits
+    of a hash fall with the shingle's length, so the longest shingles, which are mostly the rarest, come first.
     """
     factors = [np.uint64(pow(_MULTIPLIER, 2 * k + 3, 2**64)) for k in range(width)]
     for _, data, offsets in text_slices(column):
-        words, first = word_hashes(data, offsets)
+        words, lengths, first = word_hashes(data, offsets)
         shingles = np.zeros(max(0, len(words) - width + 1), np.uint64)
         for k, factor in enumerate(factors):
             shingles += words[k:k + len(shingles)] * factor
-        shingles = mix(shingles)
+        upto = np.concatenate(([0], np.cumsum(lengths)))
+        longest = np.uint64(63) - np.minimum(63, upto[width:] - upto[:-width]).astype(np.uint64) if len(shingles) else shingles
+        shingles = mix(shingles) >> np.uint64(6) | longest << np.uint64(58)
         for begin, end in zip(first[:-1], first[1:]):
             if end - begin >= width:
                 yield np.unique(shingles[begin:end - width + 1])
