@@ -50,7 +50,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     Null and empty texts match nothing, and neither do items of under five words, which any text may share by
     chance.  Rows that share a doc_id are one document; rows without a doc_id or item_id aren't reported.
     """
-    items = _with_shingles(benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct())
+    items = _with_shingles(benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text")).distinct()
     parts = items.select(F.size("shingles").alias("size"), F.posexplode_outer("shingles").alias("at", "shingle")).where("shingle IS NOT NULL").distinct()
     n_parts = items.agg(F.sum(F.size("shingles"))).first()[0] or 0
     # Where an item's shingle occurs, a window may begin as far before it as the shingle lies inside the item.

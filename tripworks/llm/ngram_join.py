@@ -31,6 +31,8 @@ from tripworks.session import checkpoint_root
 
 #: Counters of shingle frequencies, shared by all shingles with the same low bits.
 COUNTERS = 1 << 17
+#: A shingle of so many sets or fewer pairs them all; the sets of a more common one are tied in a row.
+PAIRED = 48
 #: Shingles that one side of a tile holds at most, but for a single larger document.
 TILE_SHINGLES = 1_000_000
 
@@ -56,8 +58,13 @@ def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
     return counts
 
 
+def _shared(n: int, threshold: Fraction) -> int:
+    """How many of its rarest shingles a set of n must share with each similar one: about a twentieth of all."""
+    return max(1, min(n // 20, math.ceil(threshold * n)))
+
+
 def _set_rows(docs: DataFrame, width: int, threshold: Fraction, counts: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, node and the rarest shingles, one of which any similar set must share."""
+    """doc_id, n_shingles, node and the rarest shingles, `_shared` of which any similar set has among its own."""
     # Shingles of passages that many documents share stand out from the counters' usual values and come last.
     usual = np.median(counts)
     common = np.where(counts > usual + 6 * math.sqrt(usual) + 3, counts, 0)
@@ -73,6 +80,7 @@ def _set_rows(docs: DataFrame, width: int, threshold: Fraction, counts: np.ndarr
                 if kept < 2 and n < threshold * (n + 1):  # only an equal set is similar
                     rarest.append(np.zeros(0, np.int64))
                     continue
+                kept = min(n, kept - 1 + _shared(n, threshold))
                 order = np.lexsort((shingles, common[shingles & np.uint64(COUNTERS - 1)]))
                 rarest.append(shingles[order[:kept]].view(np.int64))
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in rarest]))).astype(np.int32)
@@ -83,6 +91,25 @@ def _set_rows(docs: DataFrame, width: int, threshold: Fraction, counts: np.ndarr
     return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, node long, rarest array<long>")
 
 
+def _candidates(keys: DataFrame, threshold: Fraction) -> DataFrame:
+    """Edges (a, b) that connect all similar nodes, from rows node, n (size of its set), shingle.
+
+    Nodes that share a shingle of few sets are paired, and pairs with enough such shingles stay.  A more common
+    shingle ties each node to the one before it in order of size: every similar pair with that shingle is then
+    connected through the nodes between, whose sizes are similar too.
+    """
+    ordered = Window.partitionBy("shingle").orderBy("n", "node")
+    found = keys.select("node", "n", F.count("*").over(Window.partitionBy("shingle")).alias("sets"),
+                        F.collect_list(F.struct("node", "n")).over(ordered.rowsBetween(1 - PAIRED, -1)).alias("before"))
+    before = F.when(F.col("sets") > PAIRED, F.slice("before", -1, 1)).otherwise(F.col("before"))
+    pairs = (found.where("sets > 1 AND size(before) > 0").select("node", "n", "sets", F.explode(before).alias("other"))
+             .where(F.col("other.n") * threshold.denominator >= F.col("n") * threshold.numerator))
+    # As in _shared, for the smaller of the two sets.
+    least = F.greatest(F.lit(1), F.floor(F.col("smaller") / 20))
+    return (pairs.groupBy(F.col("other.node").alias("a"), F.col("node").alias("b"), F.col("other.n").alias("smaller"))
+            .agg(F.count("*").alias("shared"), F.max("sets").alias("sets")).where((F.col("sets") > PAIRED) | (F.col("shared") >= least)).select("a", "b"))
+
+
 def _tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
     """Deal the nodes (node, doc_id, n_shingles, cluster) into tiles: tile, side, node, doc_id, cluster.
 
@@ -190,12 +217,7 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: Fraction = Fracti
     sets = _set_rows(docs, width, threshold, counts).checkpoint()
     nodes = sets.where("doc_id IS NOT NULL AND size(rarest) > 0")
     keys = nodes.groupBy("node").agg(F.first("rarest").alias("rarest"), F.first("n_shingles").alias("n")).select("node", "n", F.explode("rarest").alias("shingle"))
-    # Ordered by size, each node with a shingle is tied to the one before it, if their sizes can be similar: then
-    # every similar pair with that shingle is tied through the nodes between.
-    ordered = Window.partitionBy("shingle").orderBy("n", "node")
-    ties = (keys.select("node", "n", F.lag("node").over(ordered).alias("other"), F.lag("n").over(ordered).alias("smaller"))
-            .where(F.col("smaller") * threshold.denominator >= F.col("n") * threshold.numerator))
-    clusters = connected_components(ties.select(F.col("other").alias("a"), F.col("node").alias("b")))
+    clusters = connected_components(_candidates(keys, threshold))
     members = (nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
                .join(clusters.withColumnRenamed("component", "cluster"), "node")).checkpoint()
     texts = docs.select("doc_id", "text").join(members.select("doc_id").distinct(), "doc_id", "left_semi")
