@@ -32,7 +32,7 @@ from tripworks.session import checkpoint_root
 #: Counters of shingle frequencies, shared by all shingles with the same low bits.
 COUNTERS = 1 << 17
 #: A shingle of so many sets or fewer pairs them all; the sets of a more common one are tied in a row.
-PAIRED = 48
+PAIRED = 256
 #: Shingles that one side of a tile holds at most, but for a single larger document.
 TILE_SHINGLES = 1_000_000
 
