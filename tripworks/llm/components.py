@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from tripworks.session import checkpoint_root
 
+EDGES_PER_TASK = 500_000
+
 
 def _towards_minimum(edges: DataFrame, upwards: bool) -> DataFrame:
     """Link the neighbours of every node to the smallest node among them and itself.
@@ -39,6 +41,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if tuple(totals) == state or not totals[0]:
             break
         state = tuple(totals)
-        current = _towards_minimum(_towards_minimum(current, True), False).checkpoint()
+        # Few edges in many tasks would mostly move file headers.
+        tasks = 1 + totals[0] // EDGES_PER_TASK
+        halfway = _towards_minimum(current.coalesce(tasks), True).coalesce(tasks).checkpoint()
+        current = _towards_minimum(halfway, False).coalesce(tasks).checkpoint()
     return current.select(F.col("high").alias("node"), F.col("low").alias("component")).union(
         current.select("low", "low").distinct())
