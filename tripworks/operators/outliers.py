@@ -8,6 +8,8 @@ through the driver.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,12 @@ from tripworks.schema import BOUNDED_COLUMNS
 FLOOR_MEASURE = "positive_effective_fare"
 
 
-def _statistics(valid: DataFrame, exact: bool, config: CleaningConfig) -> DataFrame:
-    measures = {name: F.col(name) for name in BOUNDED_COLUMNS}
+# The columns whose bounds decide which trips are trimmed.
+TRIMMED_COLUMNS = ("trip_distance", "total_amount")
+
+
+def _statistics(valid: DataFrame, exact: bool, config: CleaningConfig, columns: Sequence[str] = BOUNDED_COLUMNS) -> DataFrame:
+    measures = {name: F.col(name) for name in columns}
     measures[FLOOR_MEASURE] = F.when(F.col("effective_fare") > 0, F.col("effective_fare"))
     qs = [config.lower_quantile, config.upper_quantile, config.floor_quantile]
     if exact:
@@ -58,7 +64,7 @@ def fare_floor(valid: DataFrame, exact: bool = True, config: CleaningConfig = DE
 def trim_bounds(valid: DataFrame, exact: bool = True, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
     """One row per year: distance and total bounds and the fare floor, from one aggregation."""
     lo, hi, fl = (quantile_label(q) for q in (config.lower_quantile, config.upper_quantile, config.floor_quantile))
-    stats = _statistics(valid, exact, config)
+    stats = _statistics(valid, exact, config, TRIMMED_COLUMNS)
 
     def pick(measure: str, label: str):
         return F.max(F.when(F.col("measure") == measure, F.col(label)))
