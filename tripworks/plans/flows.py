@@ -39,7 +39,7 @@ def zone_flow_rank(clean: DataFrame, damping: float = 0.85, tolerance: float = 1
 
     Walkers follow trips in proportion to their counts; from a zone without
     outgoing trips they jump to any zone.  Scores sum to 1.  Iterates until
-    the L1 change is below ``tolerance``.
+    the L1 change is below ``tolerance``, and fails if ``max_iterations`` don't get there.
     """
     checkpoint_root(clean.sparkSession)
     # The trips are aggregated to zone pairs once; everything after reads that checkpoint.
@@ -75,5 +75,5 @@ def zone_flow_rank(clean: DataFrame, damping: float = 0.85, tolerance: float = 1
         ).first()
         scores, dangling = new.select("node", "dangling", "s"), stats["dangling"]
         if stats["change"] < tolerance:
-            break
-    return scores.select(F.col("node").cast("smallint").alias("location_id"), F.col("s").alias("score"))
+            return scores.select(F.col("node").cast("smallint").alias("location_id"), F.col("s").alias("score"))
+    raise RuntimeError(f"scores still change by {stats['change']} after {max_iterations} iterations")
