@@ -368,7 +368,7 @@ def zone_join_audit(trimmed: DataFrame, zones: DataFrame) -> DataFrame:
                                                    "pu_location_id", "left")
     trips = joined.agg(
         F.count(F.lit(1)).alias("rows_before"),
-        F.sum(F.coalesce(F.col("copies"), F.lit(1))).alias("rows_after"),
+        F.coalesce(F.sum(F.coalesce(F.col("copies"), F.lit(1))), F.lit(0)).alias("rows_after"),
         F.count(F.when(F.col("copies").isNull(), 1)).alias("unmatched"),
     )
     dups = per_id.agg(F.count(F.when(F.col("copies") > 1, 1)).alias("duplicate_keys"))
