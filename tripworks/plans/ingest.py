@@ -46,7 +46,7 @@ class IngestReport:
 
 
 def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 def load_file(name: str, rows_of: Callable[[str], DataFrame], zones: DataFrame, root: str,
@@ -83,11 +83,6 @@ def ingest_new_files(
     if max_files is not None and len(report.unseen) > max_files:
         report.refused = f"{len(report.unseen)} unseen files, at most {max_files} per run"
         return report
-    keys = {r["base_name"]: r["keys"] for r in landing_names(listing).collect()}
-    ambiguous = [n for n in report.unseen if keys.get(n, 0) > 1]
-    if ambiguous:
-        report.refused = f"base names with several keys: {ambiguous}"
-        return report
     years = [declared_year(n) for n in report.unseen]
     if len(set(years)) < len(years):
         report.refused = "several unseen files declare the same year"
