@@ -67,12 +67,42 @@ def test_publishing_several_years_replaces_each_whole(spark, tmp_path):
     assert after == [(2022, 1), (2023, 6), (2024, 7)]
 
 
+@pytest.mark.parametrize("stage", ["cleaning", "writing"])
+def test_a_failed_load_keeps_the_old_rows(spark, tmp_path, stage):
+    root = str(tmp_path / "trips")
+    publish_trips(_clean(spark, _months(2022, [1, 2]) + _months(2023, [5])), root, [2022, 2023])
+    new = _clean(spark, _months(2022, [1]) + _months(2023, [6]))
+    setting = "spark.sql.parquet.int96RebaseModeInWrite"
+    if stage == "cleaning":
+        new = new.withColumn("Zone", F.when(F.col("month") == 6, F.raise_error(F.lit("made up for the test"))).otherwise(F.col("Zone")))
+    else:  # with this setting, only the Parquet writer refuses so early a time
+        new = new.withColumn("tpep_pickup_datetime", F.lit("1500-01-01 00:00:00").cast("timestamp"))
+        spark.conf.set(setting, "EXCEPTION")
+    try:
+        with pytest.raises(Exception):
+            publish_trips(new, root, [2022, 2023])
+    finally:
+        spark.conf.unset(setting)
+    assert sorted((r["year"], r["month"]) for r in read_published(spark, root).collect()) == [(2022, 1), (2022, 2), (2023, 5)]
+
+
+def test_a_year_without_rows_is_emptied(spark, tmp_path):
+    root = str(tmp_path / "trips")
+    none = _clean(spark, [])
+    publish_trips(none, root, [2022])
+    assert read_published(spark, root).count() == 0
+    publish_trips(_clean(spark, _months(2022, [1]) + _months(2023, [5])), root, [2022, 2023])
+    publish_trips(none, root, [2022])
+    assert [(r["year"], r["month"]) for r in read_published(spark, root).collect()] == [(2023, 5)]
+
+
 def test_scan_period_prunes_partitions(spark, tmp_path):
     root = str(tmp_path / "trips")
     publish_trips(_clean(spark, _months(2023, [1, 2, 3, 4])), root, [2023])
     df = scan_period(spark, root, 2023, [1, 2, 3])
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partitionFilters" in plan.lower()
+    scanned = {r["file"] for r in df.select(F.input_file_name().alias("file")).distinct().collect()}
+    assert {f.split("month=")[1][0] for f in scanned} == {"1", "2", "3"}
+    assert "month" in df._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
     assert sorted(r["month"] for r in df.collect()) == [1, 2, 3]
 
 

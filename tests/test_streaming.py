@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from tripworks.sources.tables import table_path, taxi_zones, trip_records
 from tripworks.streaming import jobs
 from tripworks.streaming.sinks import latest_per_key, read_batches
 from tripworks.streaming.sources import trip_record_stream
+from tripworks.runs import streams
 from tripworks.runs.streams import ZONE_HOURLY_SCHEMA
 from tripworks.schema import QUARANTINE_SCHEMA, TRIP_RECORD_SCHEMA
 
@@ -42,6 +46,54 @@ def test_published_stream_equals_batch_after_restarts(spark, small, tmp_path, ba
     assert bag(read_published(spark, root).collect()) == bag(expected.collect())
 
 
+def test_trip_files_arriving_in_parts_are_cleaned_as_a_whole(spark, small, tmp_path, bag):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    table = pq.read_table(table_path(small, "trip_records"))
+    zones = taxi_zones(spark, small)
+    root, ck = str(tmp_path / "trips"), str(tmp_path / "ck")
+    for part in range(3):  # every part holds rows of all years; the stream restarts between them
+        pq.write_table(table.take(pa.array(range(part, len(table), 3))), f"{landing}/{part}.parquet")
+        jobs.publish_trip_files(trip_record_stream(spark, str(landing)), zones, root, ck).awaitTermination()
+    expected = clean_trips(trip_records(spark, small), zones, exact=True)
+    assert bag(read_published(spark, root).collect()) == bag(expected.collect())
+
+
+def test_a_later_file_of_a_year_replaces_the_earlier_one(spark, small, tmp_path, bag):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    name = _files(spark, small)[0]
+    year = name.split("_")[0]
+    _land(small, landing, [name])
+    table = pq.read_table(f"{landing}/{name}.parquet")
+    # A made-up correction of the file with two thirds of its rows.
+    second = table.slice(0, 2 * len(table) // 3)
+    second = second.set_column(0, "source_file", pa.array([f"{year}_zz.csv"] * len(second)))
+    pq.write_table(second, f"{landing}/second.parquet")
+    zones = taxi_zones(spark, small)
+    root = str(tmp_path / "trips")
+    jobs.publish_trip_files(trip_record_stream(spark, str(landing)), zones, root, str(tmp_path / "ck")).awaitTermination()
+    expected = clean_trips(spark.read.parquet(f"{landing}/second.parquet"), zones, exact=True)
+    assert bag(read_published(spark, root).collect()) == bag(expected.collect())
+
+
+def test_streams_read_a_table_in_several_files(spark, small, tmp_path, bag):
+    (tmp_path / "trip_records.parquet").mkdir()
+    table = pq.read_table(table_path(small, "trip_records"))
+    for part in range(2):
+        pq.write_table(table.take(pa.array(range(part, len(table), 2))), tmp_path / "trip_records.parquet" / f"{part}.parquet")
+    shutil.copy(table_path(small, "taxi_zones"), tmp_path / "taxi_zones.parquet")
+    for job in (streams.stream_daily_revenue, streams.stream_zone_hourly_pickups, streams.stream_trip_quarantine, streams.stream_ingest_trip_files):
+        assert bag(job(spark, str(tmp_path)).collect()) == bag(job(spark, small).collect()), job.__name__
+
+
+def test_sinks_without_data_are_empty(spark, tmp_path):
+    path = str(tmp_path / "nothing")
+    assert read_batches(spark, path, QUARANTINE_SCHEMA).count() == 0
+    assert latest_per_key(spark, path, ZONE_HOURLY_SCHEMA, ["pu_location_id", "window_start"]).count() == 0
+    assert read_published(spark, path).count() == 0
+
+
 def test_quarantine_stream_routes_each_row_once(spark, small, tmp_path, bag):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -1,6 +1,6 @@
 """Streaming jobs over the staged trip rows, run to completion.
 
-Each job streams the ``trip_records`` file of the input folder, keeps its
+Each job streams the ``trip_records`` table of the input folder, one file or many, keeps its
 progress in a checkpoint of a new run folder and returns the final content
 of its sink.
 """
@@ -15,7 +15,7 @@ from tripworks.runs.cleaning import CLEAN_TRIPS_EXACT_SQL, RULE_STEPS_SQL
 from tripworks.schema import QUARANTINE_SCHEMA
 from tripworks.session import run_folder
 from tripworks.sources.published import read_published
-from tripworks.sources.tables import taxi_zones
+from tripworks.sources.tables import table_path, taxi_zones
 from tripworks.streaming import jobs
 from tripworks.streaming.sinks import latest_per_key, read_batches
 from tripworks.streaming.sources import trip_record_stream
@@ -34,7 +34,8 @@ ZONE_HOURLY_SCHEMA = T.StructType([
 
 
 def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trip_record_stream(spark, tables_dir, glob="trip_records.parquet")
+    # As a pattern, the path may be one file or a folder of files.
+    return trip_record_stream(spark, table_path(tables_dir, "trip_record[s]"))
 
 
 def stream_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ an empty table reads as an empty frame and partition columns keep their types.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tripworks.functions.columns import file_year
 from tripworks.schema import CLEAN_COLUMNS, CLEAN_SCHEMA
+from tripworks.sources.tables import read_folder
 
 
 def file_years(raw: DataFrame) -> list[int]:
@@ -25,43 +27,48 @@ def file_years(raw: DataFrame) -> list[int]:
     return sorted({r["year"] for r in names.select(file_year("source_file").alias("year")).collect()})
 
 
-def _write_year(df: DataFrame, root: str, year: int) -> None:
-    # Rebalancing on the month lets adaptive execution split a large month over
-    # several writers and merge small ones, instead of one file per task and month.
-    (
-        df.drop("year")
-        .hint("rebalance", "month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy("month")
-        .parquet(f"{root}/year={year}")
-    )
+def _part_files(spark: SparkSession, root: str) -> dict[tuple[int, int], set[str]]:
+    """Data files of each (year, month) under ``root``, from the file listing alone."""
+    found: dict[tuple[int, int], set[str]] = {}
+    for path in read_published(spark, root).inputFiles():
+        place = re.search(r"/year=(-?\d+)/month=(\d+)/", path)
+        if place:
+            found.setdefault((int(place[1]), int(place[2])), set()).add(path)
+    return found
 
 
 def publish_trips(clean: DataFrame, root: str, years: Iterable[int]) -> None:
     """Replaces each year of ``years`` under ``root`` with the rows of ``clean``.
 
-    A year without rows is emptied.  One year is a static overwrite of its
-    folder.  With several years, each year's folder is first replaced by an
-    empty one, then all rows are appended in one partitioned write, so the
-    cleaning plan runs once and the rows are written once however many years
-    are loaded.  Like any overwrite this is not atomic: a failed load leaves
-    its years incomplete until it is run again.
+    All rows are written beside the table first and then take the place of
+    their months, so a load that fails while cleaning or writing leaves the old
+    rows as they were.  Months that the new data lacks are emptied last; a load
+    that stops before that is completed by running it again.
     """
     years = sorted(set(years))
-    clean = clean.select(*CLEAN_COLUMNS).where(F.col("year").isin(years))
-    if len(years) == 1:
-        _write_year(clean, root, years[0])
-        return
-    empty = clean.sparkSession.createDataFrame([], CLEAN_SCHEMA)
-    for year in years:
-        _write_year(empty, root, year)
-    clean.hint("rebalance", "year", "month").write.mode("append").partitionBy("year", "month").parquet(root)
+    spark = clean.sparkSession
+    before = _part_files(spark, root)
+    # Rebalancing on the partitions lets adaptive execution split a large month over
+    # several writers and merge small ones, instead of one file per task and month.
+    (
+        clean.select(*CLEAN_COLUMNS)
+        .where(F.col("year").isin(years))
+        .hint("rebalance", "year", "month")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("year", "month")
+        .parquet(root)
+    )
+    after = _part_files(spark, root)
+    empty = spark.createDataFrame([], CLEAN_SCHEMA).drop("year", "month")
+    for (year, month), files in sorted(before.items()):
+        if year in years and after.get((year, month)) == files:
+            empty.write.mode("overwrite").parquet(f"{root}/year={year}/month={month}")
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:
     """All clean trips under ``root``, partition columns last."""
-    return spark.read.schema(CLEAN_SCHEMA).option("basePath", root).parquet(root)
+    return read_folder(spark, root, CLEAN_SCHEMA)
 
 
 def scan_period(spark: SparkSession, root: str, year: int, months: Sequence[int]) -> DataFrame:

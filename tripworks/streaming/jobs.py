@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tripworks.config import DEFAULT_CONFIG, CleaningConfig
 from tripworks.operators.validation import reject_reason, valid_trips, with_source_year
 from tripworks.plans.cleaning import clean_trips
-from tripworks.schema import TRIP_RECORD_COLUMNS
+from tripworks.schema import TRIP_RECORD_COLUMNS, TRIP_RECORD_SCHEMA
 from tripworks.sources.published import publish_trips
+from tripworks.sources.tables import read_folder
 from tripworks.streaming.sinks import batch_log_writer, write_batch
 
 
@@ -65,19 +67,24 @@ def route_trips(stream: DataFrame, valid_sink: str, quarantine_sink: str, checkp
 def publish_trip_files(stream: DataFrame, zones: DataFrame, root: str, checkpoint: str,
                        exact: bool = True, once: bool = True,
                        config: CleaningConfig = DEFAULT_CONFIG) -> StreamingQuery:
-    """Cleans each arriving file whole and replaces its year in the published table.
+    """Cleans each arriving trip file whole and replaces its year in the published table.
 
-    A file source hands over whole files, so the percentiles of a micro-batch
-    are those of its files' years.  Replacing a year is idempotent, so a
-    replayed batch writes the same folders again.
+    The rows of one trip file (``source_file``) may arrive in several parts and
+    batches.  Raw rows are therefore kept beside the checkpoint, and every file
+    that a batch adds to is cleaned anew from all its rows so far.  Of several
+    files that declare one year, the last to arrive replaces the others; within
+    a batch that is the last by name.  A replayed batch writes the same rows again.
     """
+    arrived = f"{checkpoint}/arrived"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        years = [r["year"] for r in with_source_year(batch.select("source_file").distinct()).select("year").distinct().collect()]
-        if years:
-            publish_trips(clean_trips(batch, zones, exact, config), root, years)
-        batch.unpersist()
+        write_batch(batch, arrived, batch_id, "source_file")
+        rows = read_folder(batch.sparkSession, arrived, StructType([*TRIP_RECORD_SCHEMA.fields]).add("batch_id", "long"))
+        added = with_source_year(rows.where(F.col("batch_id") == batch_id).select("source_file").distinct())
+        latest = added.groupBy("year").agg(F.max("source_file").alias("name")).collect()  # one row per file year
+        if latest:
+            whole = rows.select(*TRIP_RECORD_COLUMNS).where(F.col("source_file").isin([r["name"] for r in latest]))
+            publish_trips(clean_trips(whole, zones, exact, config), root, [r["year"] for r in latest])
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     if once:
