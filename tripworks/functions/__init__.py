@@ -7,7 +7,6 @@ from tripworks.functions.columns import (
     nan_to_null,
     parse_trip_time,
     payment_type_name,
-    pickup_seconds,
     store_flag,
     trip_seconds,
     zone_id,
@@ -20,7 +19,6 @@ __all__ = [
     "nan_to_null",
     "parse_trip_time",
     "payment_type_name",
-    "pickup_seconds",
     "store_flag",
     "trip_seconds",
     "zone_id",

@@ -41,10 +41,6 @@ def parse_trip_time(text: str | Column, config: CleaningConfig = DEFAULT_CONFIG)
     return F.when(t.rlike(config.time_regex), F.try_to_timestamp(t, F.lit(config.time_pattern)))
 
 
-def pickup_seconds(ts: str | Column) -> Column:
-    return F.unix_seconds(_col(ts))
-
-
 def trip_seconds(pickup: str | Column = "tpep_pickup_datetime",
                  dropoff: str | Column = "tpep_dropoff_datetime") -> Column:
     """Whole seconds from pickup to drop-off."""

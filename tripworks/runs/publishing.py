@@ -7,9 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripworks.functions.columns import parse_trip_time
+from tripworks.functions.columns import file_year, parse_trip_time
 from tripworks.plans.cleaning import clean_trips
 from tripworks.runs.cleaning import CLEAN_TRIPS_EXACT_SQL, RULE_STEPS_SQL, clean_and_publish
+from tripworks.session import run_folder
 from tripworks.sources.published import publish_trips, read_published, register_table, scan_period as scan
 from tripworks.sources.tables import taxi_zones, trip_records
 
@@ -18,8 +19,10 @@ PERIOD_MONTHS = [1, 2, 3]
 
 
 def scan_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean trips of January to March 2023, read from those partitions only."""
-    root = clean_and_publish(spark, tables_dir, "scan_period", exact=True)
+    """Clean trips of January to March 2023: publishes that year and reads only those partitions."""
+    root = run_folder(spark, "scan_period")
+    raw = trip_records(spark, tables_dir).where(file_year() == PERIOD_YEAR)
+    publish_trips(clean_trips(raw, taxi_zones(spark, tables_dir), exact=True), root, [PERIOD_YEAR])
     return scan(spark, root, PERIOD_YEAR, PERIOD_MONTHS)
 
 
