@@ -63,7 +63,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, similarity: float =
     windows = (_with_shingles(texts.join(starts, "doc_id")).select("doc_id", F.explode("places").alias("place"), "shingles")
                .select("doc_id", "place.size", "place.word", F.expr("slice(shingles, place.word + 1, place.size)").alias("shingles")))
     near = (_with_blocks(windows).join(_with_blocks(items).select("item_id", F.size("shingles").alias("size"), "block", F.col("fingerprint").alias("other"), F.col("shingles").alias("wanted")), ["size", "block"])
-            .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= RADIUS)
+            # Without coalesce, Spark adds null checks that compute all fingerprints again from the texts, at many times the cost.
+            .where(F.coalesce(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))), F.lit(8 * 8)) <= RADIUS)
             .select("doc_id", "item_id", "word", "shingles", "wanted").distinct())
     counts = near.select("doc_id", "item_id", "word", F.explode(F.expr(
         "concat(transform(shingles, h -> struct(h AS h, 1 AS mine, 0 AS theirs)), transform(wanted, h -> struct(h AS h, 0 AS mine, 1 AS theirs)))")).alias("s"))
