@@ -2,7 +2,8 @@
 
 Filters of several widths slide over each window; the largest response of every
 filter feeds a softmax over the languages.  A document's prediction is the mean
-of the class probabilities over all its windows.
+of the class probabilities over all its windows.  One further class stands for text in
+no language, such as numbers, signs or random characters; it is learned from made noise.
 """
 
 from __future__ import annotations
@@ -94,6 +95,33 @@ def train_network(windows: np.ndarray, labels: np.ndarray, languages: list[str],
     return net
 
 
+def _noise(rng: np.random.Generator, n: int) -> np.ndarray:
+    """Windows without language: a few digits and signs over and over or any characters at random, with stray letters."""
+    printable = np.arange(0x20, 0x7F)
+    letters = printable[[chr(c).isalpha() for c in printable]]
+    signs = np.setdiff1d(printable, letters)
+    made = np.empty((n, WINDOW), np.uint8)
+    for k in range(n):
+        pool = rng.choice(signs, rng.integers(1, len(signs))) if k % 2 else np.append(printable, [0x20] * rng.integers(0, 20))
+        made[k] = np.where(rng.random(WINDOW) < 0.01, rng.choice(letters, WINDOW), rng.choice(pool, WINDOW))
+    return made
+
+
+def _with_noise(windows: np.ndarray, labels: np.ndarray, none: int, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """Add noise under the label `none`, and copies of the windows that are partly noise and keep their label.
+
+    A quarter of all windows is cut short, so that a short text doesn't count as noise for the little it shows.
+    """
+    rng = np.random.default_rng(seed)
+    made = _noise(rng, len(windows) // 2 + 1000)
+    mixed = rng.choice(len(windows), len(windows) // 2)
+    at, start, length = np.arange(WINDOW), rng.integers(0, WINDOW, (len(mixed), 1)), rng.integers(0, WINDOW * 2 // 3, (len(mixed), 1))
+    part = np.where((at - start) % WINDOW < length, made[:len(mixed)], windows[mixed])
+    joined, names = np.concatenate([windows, part, made]), np.concatenate([labels, labels[mixed], np.full(len(made), none)])
+    ends = np.where(rng.random(len(joined)) < 0.25, rng.integers(12, WINDOW, len(joined)), WINDOW)
+    return np.where(at < ends[:, None], joined, 0).astype(np.uint8), names
+
+
 def fit_languages(labelled: DataFrame, max_windows: int = 12_000) -> ByteNetwork | None:
     """Train on the columns text and lang of `labelled`.
 
@@ -102,24 +130,28 @@ def fit_languages(labelled: DataFrame, max_windows: int = 12_000) -> ByteNetwork
     ignored; with none left the result is None.
     """
     place = F.pmod(F.xxhash64("text", "part"), F.greatest(F.length("text") - WINDOW // 2, F.lit(1))).cast("int")
-    drawn = (labelled.select("text", "lang").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    drawn = (labelled.select("text", "lang").where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
              .select("text", "lang", F.explode(F.array(F.lit(1), F.lit(2))).alias("part"))
              .select("lang", F.substring("text", place + 1, F.lit(WINDOW)).alias("window"))
              .where(F.col("window").rlike(r"\p{L}"))
              .orderBy(F.xxhash64("window"), "lang").limit(max_windows).collect())
     if not drawn:
         return None
-    languages = sorted({row.lang for row in drawn})
+    languages = sorted({row.lang for row in drawn} | {UNDETERMINED})
     windows = np.concatenate([_as_windows(np.frombuffer(row.window.encode()[:WINDOW], np.uint8)) for row in drawn])
-    return train_network(windows, np.array([languages.index(row.lang) for row in drawn]), languages)
+    labels = np.array([languages.index(row.lang) for row in drawn])
+    return train_network(*_with_noise(windows, labels, languages.index(UNDETERMINED)), languages)
 
 
 def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """Add lang_pred, the predicted language of each text, and score, the network's probability of it.
 
     All other columns of docs stay; older columns with these two names are replaced.  A null text, one without
-    any letter, and every text without a network are `und` with score 0.
+    any letter, one that the network takes for noise rather than for all languages together, and every text
+    without a network are `und` with score 0.
     """
+    none = network.languages.index(UNDETERMINED) if network else 0
+
     def predict(texts: pa.Array) -> list[pa.Array]:
         best, sure = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         for row, data, offsets in text_slices(texts, 1 << 16):
@@ -132,7 +164,9 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
             chances = np.concatenate([network.probabilities(joined[k:k + 64]) for k in range(0, len(joined), 64)])
             some = np.flatnonzero(counts)
             means = np.add.reduceat(chances, (np.cumsum(counts) - counts)[some], axis=0) / counts[some, None]
-            best[row + some], sure[row + some] = means.argmax(axis=1), means.max(axis=1)
+            noise = means[:, none] > 0.5
+            means[:, none] = 0
+            best[row + some], sure[row + some] = np.where(noise, none, means.argmax(axis=1)), np.where(noise, 0, means.max(axis=1))
         return [pa.array(network.languages).take(pa.array(best)), pa.array(sure.clip(0, 1))]
 
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) if network else F.lit(False)
