@@ -21,6 +21,8 @@ from tripworks.llm.text_columns import with_text_columns
 WINDOW = 192
 WIDTHS = (2, 3, 4)
 FILTERS = 16
+#: Windows that a language with few texts gives at least, as far as its texts differ.
+FEWEST = 200
 UNDETERMINED = "und"
 
 
@@ -96,14 +98,17 @@ def train_network(windows: np.ndarray, labels: np.ndarray, languages: list[str],
 
 
 def _noise(rng: np.random.Generator, n: int) -> np.ndarray:
-    """Windows without language: a few digits and signs over and over or any characters at random, with stray letters."""
+    """Windows without language: digits and signs or any characters at random, half of them in runs and patterns that repeat, with stray letters."""
     printable = np.arange(0x20, 0x7F)
     letters = printable[[chr(c).isalpha() for c in printable]]
     signs = np.setdiff1d(printable, letters)
     made = np.empty((n, WINDOW), np.uint8)
     for k in range(n):
         pool = rng.choice(signs, rng.integers(1, len(signs))) if k % 2 else np.append(printable, [0x20] * rng.integers(0, 20))
-        made[k] = np.where(rng.random(WINDOW) < 0.01, rng.choice(letters, WINDOW), rng.choice(pool, WINDOW))
+        drawn = rng.choice(pool, WINDOW)
+        if k % 4 > 1:
+            drawn = np.resize(np.repeat(drawn[:rng.integers(1, 20)], rng.integers(1, 5)), WINDOW)
+        made[k] = np.where(rng.random(WINDOW) < 0.01, rng.choice(letters, WINDOW), drawn)
     return made
 
 
@@ -122,18 +127,39 @@ def _with_noise(windows: np.ndarray, labels: np.ndarray, none: int, seed: int =
     return np.where(at < ends[:, None], joined, 0).astype(np.uint8), names
 
 
+def _draws(texts: dict[str, int], room: int) -> list[tuple[str, int, float]]:
+    """For each language, given its number of texts: the windows to cut from a text, and the share of texts to cut.
+
+    The room is dealt out evenly; what a rare language leaves goes to the more common ones.
+    """
+    draws = []
+    for k, (lang, n) in enumerate(sorted(texts.items(), key=lambda item: (item[1], item[0]))):
+        parts = max(2, -(-FEWEST // max(1, n)))
+        taken = min(n * parts, room / (len(texts) - k))
+        draws.append((lang, parts, taken / (n * parts)))
+        room -= taken
+    return draws
+
+
 def fit_languages(labelled: DataFrame, max_windows: int = 12_000) -> ByteNetwork | None:
     """Train on the columns text and lang of `labelled`.
 
-    Fits on a bounded sample: at most `max_windows` windows reach the driver, two from each of the texts
-    that come first in a hashed order, cut at hashed places.  Rows without a language or without a letter are
-    ignored; with none left the result is None.
+    Fits on a bounded sample: at most `max_windows` windows reach the driver, from texts drawn by a hash with a
+    separate share for each language, so that rare languages are learned in tables of any size.  A text gives two
+    windows, cut at hashed places, and more where a language has few texts.  Equal texts count once.  Rows without
+    a language or without a letter are ignored, and so are windows with few letters, which show no language
+    whatever their label; with none left the result is None.
     """
+    known = labelled.select("text", "lang").where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
+    texts = {row.lang: max(1, row.n) for row in known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
+    if not texts:
+        return None
+    draws = labelled.sparkSession.createDataFrame(_draws(texts, 0.9 * max_windows), "lang string, parts int, share double")
     place = F.pmod(F.xxhash64("text", "part"), F.greatest(F.length("text") - WINDOW // 2, F.lit(1))).cast("int")
-    drawn = (labelled.select("text", "lang").where((F.col("lang") != UNDETERMINED) & F.col("text").rlike(r"\p{L}"))
-             .select("text", "lang", F.explode(F.array(F.lit(1), F.lit(2))).alias("part"))
+    drawn = (known.join(F.broadcast(draws), "lang").where(F.pmod(F.xxhash64("text", F.lit("drawn")), F.lit(1 << 40)) < F.col("share") * (1 << 40))
+             .select("text", "lang", F.explode(F.sequence(F.lit(1), "parts")).alias("part"))
              .select("lang", F.substring("text", place + 1, F.lit(WINDOW)).alias("window"))
-             .where(F.col("window").rlike(r"\p{L}"))
+             .where(8 * F.length(F.regexp_replace("window", r"\P{L}+", "")) >= F.length("window")).distinct()
              .orderBy(F.xxhash64("window"), "lang").limit(max_windows).collect())
     if not drawn:
         return None
