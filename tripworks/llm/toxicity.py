@@ -34,6 +34,11 @@ _SPACED = re.compile(r"(?<!\S)[^\W\d_](?:[ ._*-][^\W\d_]){3,}(?!\S)")
 _ODD = re.compile(r"[^\W\d_][\d@$!|+(€£]+[^\W\d_]|^[\d@$|+(€£]+[^\W\d_]|[^\W\d_][\d@$|]$|([^\W\d_])\1\1")
 _EDGE = " \t\r\n.,;:!?\"'()[]{}<>*#%&$-_…«»„“”"
 _KNOWN_WORDS = 500_000
+#: Characters that the decoder takes at once.
+_PIECE = 200
+_GAPS = re.compile(r"[._*-]+")
+#: Runs in scripts that set no spaces between words: Thai to Lao, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]{2,}")
 
 
 def _byte_classes() -> np.ndarray:
@@ -109,6 +114,17 @@ class Restorer:
         return min((cost + self._cost[a][b][0], path) for (a, b, _), (cost, path) in states.items())[1]
 
 
+def _pieces(text: str) -> Iterator[str]:
+    """The whole text in consecutive pieces, cut at the last gap that fits, or within a word that is longer than a piece."""
+    start = 0
+    while len(text) - start > _PIECE:
+        gap = max(text.rfind(c, start + 1, start + _PIECE) for c in " ._*-")
+        end = gap if gap > start else start + _PIECE
+        yield text[start:end]
+        start = end
+    yield text[start:]
+
+
 def _features(word: str) -> list[str]:
     """The word itself, its beginnings and its endings."""
     return [word, *(word[:n] + "*" for n in AFFIXES if len(word) > n), *("*" + word[-n:] for n in AFFIXES if len(word) > n)]
@@ -132,16 +148,20 @@ class _Reader:
         self._seen: dict[str, tuple[int, ...]] = {}
 
     def words(self, token: str) -> list[str]:
-        word = token.strip(_EDGE)
-        if _ODD.search(token):
-            word = self._restorer.restore(token.strip(".,;:?\"'()[]{}<>*#%&-_")[:200])
-        return [part for part in (x.strip(_EDGE) for x in word.split()) if part]
+        """The words of a token: as written, those that signs join, and both restored where they are odd."""
+        parts = _GAPS.sub(" ", token).split()
+        found = [token, *parts]
+        for odd in filter(_ODD.search, dict.fromkeys(found)):
+            found += [word for piece in _pieces(odd.strip(".,;:?\"'()[]{}<>*#%&-_")) for word in self._restorer.restore(piece.strip("._*-")).split()]
+        for run in _UNSPACED.findall(token):
+            found += [run[k:k + n] for n in (2, 3, 4) for k in range(len(run) - n + 1)]
+        return [part for part in dict.fromkeys(x.strip(_EDGE) for x in found) if part]
 
     def tokens(self, text: str) -> set[str]:
         text = text.lower()
         tokens = set(text.split())
         for run in _SPACED.findall(text):
-            tokens.update(self._restorer.restore(run[k:k + 200]) for k in range(0, len(run), 200))
+            tokens.update(word for piece in _pieces(run) for word in self._restorer.restore(piece.strip(" ._*-")).split())
         return tokens
 
     def features(self, text: str) -> list[int]:
