@@ -30,12 +30,18 @@ SWAP_COST, REPEAT_COST, GAP_COST = 1.0, 0.5, 0.5
 CLASSES = 29
 AFFIXES = (4, 5, 6)
 
-_SPACED = re.compile(r"(?<!\S)[^\W\d_](?:[ ._*-][^\W\d_]){3,}(?!\S)")
-_ODD = re.compile(r"[^\W\d_][\d@$!|+(€£]+[^\W\d_]|^[\d@$|+(€£]+[^\W\d_]|[^\W\d_][\d@$|]$|([^\W\d_])\1\1")
+_SIGNS = "".join(map(re.escape, LOOKALIKES))
+#: Four or more single letters or look-alikes set apart; punctuation may follow.
+_SPACED = re.compile(rf"(?<![^\W_])(?:[^\W\d_]|[{_SIGNS}])(?:[ ._*-](?:[^\W\d_]|[{_SIGNS}])){{3,}}(?![^\W_])")
+#: Look-alikes beside a letter, or a letter three times.
+_ODD = re.compile(rf"[^\W\d_][{_SIGNS}]|[{_SIGNS}][^\W\d_]|([^\W\d_])\1\1")
+#: Punctuation around a word that stands for no letter; an exclamation mark does only before or within a word.
+_BEFORE, _AFTER = ".,;:?\"'()[]{}<>*#%&-_…«»„“”", ".,;:?!\"'()[]{}<>*#%&-_…«»„“”"
 _EDGE = " \t\r\n.,;:!?\"'()[]{}<>*#%&$-_…«»„“”"
 _KNOWN_WORDS = 500_000
 #: Characters that the decoder takes at once.
 _PIECE = 200
+_LETTER = re.compile(r"[^\W\d_]")
 _GAPS = re.compile(r"[._*-]+")
 #: Runs in scripts that set no spaces between words: Thai to Lao, Burmese, Khmer, Japanese and Chinese.
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]{2,}")
@@ -151,8 +157,8 @@ class _Reader:
         """The words of a token: as written, those that signs join, and both restored where they are odd."""
         parts = _GAPS.sub(" ", token).split()
         found = [token, *parts]
-        for odd in filter(_ODD.search, dict.fromkeys(found)):
-            found += [word for piece in _pieces(odd.strip(".,;:?\"'()[]{}<>*#%&-_")) for word in self._restorer.restore(piece.strip("._*-")).split()]
+        for odd in filter(_ODD.search, dict.fromkeys(x.lstrip(_BEFORE).rstrip(_AFTER) for x in found)):
+            found += [word for piece in _pieces(odd) for word in self._restorer.restore(piece.strip("._*-")).split()]
         for run in _UNSPACED.findall(token):
             found += [run[k:k + n] for n in (2, 3, 4) for k in range(len(run) - n + 1)]
         return [part for part in dict.fromkeys(x.strip(_EDGE) for x in found) if part]
@@ -160,7 +166,7 @@ class _Reader:
     def tokens(self, text: str) -> set[str]:
         text = text.lower()
         tokens = set(text.split())
-        for run in _SPACED.findall(text):
+        for run in filter(_LETTER.search, _SPACED.findall(text)):
             tokens.update(word for piece in _pieces(run) for word in self._restorer.restore(piece.strip(" ._*-")).split())
         return tokens
 
