@@ -28,9 +28,16 @@ PATTERNS = {
     "hex": (re.compile(r"[0-9a-f]{24,}"), 0, 24),
 }
 LEARNED = "learned"
-#: Long unbroken tokens with a digit: what the field looks at, with the tokens beside them.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{16,}")
-_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]+|[^\sA-Za-z0-9+/_=-]+")
+#: Where the field looks, with the tokens beside: unbroken tokens with a digit that are long or also have a letter,
+#: and what is assigned to the name of a credential.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])(?:[A-Za-z0-9+/_=-]{16,}|(?=[0-9+/_=-]{0,15}[A-Za-z])[A-Za-z0-9+/_=-]{8,})")
+_NAME = r"(?:pass(?:word|wd|phrase|code|key)?|pwd|passwort|secret|token|credentials?|(?:api|access|auth|private)[_-]?key)"
+_NAMED = re.compile(_NAME + r"""["']?\s{0,3}(?:=>|:=|[:=])\s{0,3}["']?(?=\S)""", re.IGNORECASE | re.ASCII)
+_IS_NAME = re.compile(r"[a-z0-9_-]*" + _NAME + "=?", re.IGNORECASE | re.ASCII)
+#: Equals signs belong to a token only at its end.
+_TOKEN = re.compile(r"[A-Za-z0-9+/_-]+(?:={1,2}(?![A-Za-z0-9+/_=-]))?|=+|[^\sA-Za-z0-9+/_=-]+")
+#: Signs that go on with a secret after its last token.
+_REST = re.compile(r"""[^\s"'`,;<>()\[\]{}]*""")
 _BESIDE = 2
 _REACH = 60
 OUTSIDE, BEGIN, INSIDE = range(3)
@@ -58,10 +65,11 @@ def _shape(token: str) -> list[str]:
 def chains(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[str]]]]:
     """Token spans and features of each stretch around candidates; stretches that touch are one chain."""
     stretches: list[list[int]] = []
-    for match in _CANDIDATE.finditer(text):
-        begin, end = max(0, match.start() - _REACH), min(len(text), match.end() + _REACH)
+    named = {match.end() for match in _NAMED.finditer(text)}
+    for start, stop in sorted([*(match.span() for match in _CANDIDATE.finditer(text)), *((at, at) for at in named)]):
+        begin, end = max(0, start - _REACH), min(len(text), stop + _REACH)
         if stretches and begin <= stretches[-1][1]:
-            stretches[-1][1] = end
+            stretches[-1][1] = max(end, stretches[-1][1])
         else:
             stretches.append([begin, end])
     if not stretches:
@@ -71,10 +79,11 @@ def chains(text: str) -> Iterator[tuple[list[tuple[int, int]], list[list[str]]]]
         spans = [match.span() for match in _TOKEN.finditer(text, begin, end)]
         tokens = [text[a:b] for a, b in spans]
         shapes = [_shape(token[:200]) for token in tokens]
+        names = [bool(_IS_NAME.fullmatch(token[:200])) for token in tokens]
         features = []
         for k, shape in enumerate(shapes):
-            near = [f"{step}:{tokens[k + step][:12].lower()}" for step in range(-_BESIDE, _BESIDE + 1) if step and 0 <= k + step < len(tokens) and len(tokens[k + step]) < 16]
-            features.append(["any", *shape, shape[0] + shape[1], *near, *file])
+            near = [f"{step}:{'<name>' if names[k + step] else tokens[k + step][:12].lower()}" for step in range(-_BESIDE, _BESIDE + 1) if step and 0 <= k + step < len(tokens) and len(tokens[k + step]) < 16]
+            features.append(["any", f"named={spans[k][0] in named}", *shape, shape[0] + shape[1], *near, *file])
         yield spans, features
 
 
@@ -156,6 +165,36 @@ def _tags(text: str, spans: list[tuple[int, int]]) -> list[int]:
     return tags
 
 
+def with_other_shapes(features: list[list[list[str]]], tags: list[list[int]], copies: int = 4, seed: int = 7) -> tuple[list, list]:
+    """Add copies of the chains in which a secret assigned to a name looks like a chosen password instead.
+
+    People choose words with digits or joined words, while a corpus may only show keys made by machines.  Each
+    copy has a counterpart without the name, in which the same words are no secret.
+    """
+    rng = np.random.default_rng(seed)
+    letters = np.array(list("aabcdeeefghiijklmnnooprrsstttuuvwyz"))
+
+    def password() -> str:
+        words = ["".join(rng.choice(letters, rng.integers(3, 9))) for _ in range(rng.integers(1, 5))]
+        words = [word.capitalize() for word in words] if rng.random() < 0.5 else words
+        return str(rng.choice(["-", "_", ""])).join(words) + (str(rng.integers(10, 10_000)) if len(words) == 1 or rng.random() < 0.5 else "")
+
+    chains_, tags_ = list(features), list(tags)
+    for chain, marks in zip(features, tags):
+        places = [k for k, own in enumerate(chain) if own[1] == "named=True" and marks[k] == BEGIN]
+        for _ in range(copies if places else 0):
+            changed = list(chain)
+            for k in places:
+                shape = _shape(password())
+                changed[k] = [*chain[k][:2], *shape, shape[0] + shape[1], *chain[k][3 + len(shape):]]
+            chains_.append(changed)
+            tags_.append(marks)
+            if len(places) == sum(mark == BEGIN for mark in marks):
+                chains_.append([["any", "named=False", *(f for f in own[2:] if not f.endswith(":<name>"))] for own in changed])
+                tags_.append([OUTSIDE] * len(marks))
+    return chains_, tags_
+
+
 def fit_secrets(docs: DataFrame, max_texts: int = 20_000, max_chains: int = 3_000) -> SecretField | None:
     """Train on places where the fixed patterns do or don't find a secret.
 
@@ -175,7 +214,7 @@ def fit_secrets(docs: DataFrame, max_texts: int = 20_000, max_chains: int = 3_00
     rows = texts.mapInArrow(examples, "features array<array<string>>, tags array<int>").orderBy(F.xxhash64("features")).limit(max_chains).collect()
     if not any(BEGIN in row.tags for row in rows):
         return None
-    return train_field([[list(own) for own in row.features] for row in rows], [list(row.tags) for row in rows])
+    return train_field(*with_other_shapes([[list(own) for own in row.features] for row in rows], [list(row.tags) for row in rows]))
 
 
 def secret_spans(text: str, field: SecretField | None) -> list[tuple[str, int, int]]:
@@ -190,6 +229,7 @@ def secret_spans(text: str, field: SecretField | None) -> list[tuple[str, int, i
         for k, tag in enumerate(tags):
             if start is not None and tag != INSIDE:
                 begin, end = spans[start][0], spans[k - 1][1]
+                end += len(_REST.match(text, end).group().rstrip(".:?"))
                 if not any(a < end and begin < b for _, a, b in found):
                     added.append((LEARNED, begin, end))
                 start = None
