@@ -7,6 +7,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tripworks.llm.collocations import mine_collocations
 from tripworks.llm.decontamination import benchmark_matches
 from tripworks.llm.folds import is_held_out
 from tripworks.llm.language_id import fit_languages, identify_languages
@@ -14,6 +15,7 @@ from tripworks.llm.ngram_join import similar_groups
 from tripworks.llm.packing import pack, token_pieces
 from tripworks.llm.quality_rules import judge_quality
 from tripworks.llm.secret_scan import fit_secrets, scan_secrets
+from tripworks.llm.sharding import document_bytes, read_shards, shard_map, with_places, write_shards
 from tripworks.llm.token_files import read_token_files, write_token_files
 from tripworks.llm.toxicity import fit_toxicity, score_toxicity
 from tripworks.llm.url_filter import filter_urls
@@ -86,3 +88,17 @@ def text_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality counts of every document, and whether the rules keep it."""
     judged = judge_quality(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rejected_by")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language."""
+    return mine_collocations(read_table(spark, tables_dir, "documents").select("lang", "text"))
+
+
+def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents into 40 shards of nearly equal bytes, and describe each document as read back from them."""
+    path = run_folder(spark, "shards")
+    write_shards(read_table(spark, tables_dir, "documents"), path, shards=40)
+    docs = read_shards(spark, path).select("doc_id", "shard", "slot", document_bytes().alias("size"), F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"))
+    return with_places(docs, shard_map(spark, path)).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), F.col("slot").alias("virtual_slot"))

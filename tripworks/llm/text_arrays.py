@@ -66,19 +66,29 @@ def text_slices(column: pa.Array, limit: int = 1 << 20) -> Iterator[tuple[int, n
         row = end
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and byte lengths of all words in order, and for each row the position of its first word (one more at the end)."""
-    if not len(data):
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word begins and ends; a word never reaches over an offset."""
     inside = ~_SEPARATOR[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     starts = np.flatnonzero(inside & (cut[:-1] | ~np.concatenate(([False], inside[:-1]))))
     ends = np.flatnonzero(inside & (cut[1:] | ~np.concatenate((inside[1:], [False])))) + 1
+    return starts, ends
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the bytes between each start and end."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTES[data] * _power(_MULTIPLIER, len(data)), out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts])
-    return hashes, ends - starts, np.searchsorted(starts, offsets)
+    return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts])
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes and byte lengths of all words in order, and for each row the position of its first word (one more at the end)."""
+    if not len(data):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64)
+    starts, ends = word_spans(data, offsets)
+    return span_hashes(data, starts, ends), ends - starts, np.searchsorted(starts, offsets)
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[np.ndarray]:
