@@ -128,16 +128,16 @@ def _frequent_cells(staged: str, docs: DataFrame, threshold: int, longest: int,
         for chunk, counts in count(step, known).collect():  # one number for each cell
             part = slice(chunk * CHUNK, min(cells, (chunk + 1) * CHUNK))
             seen[part] = np.minimum(seen[part] + np.frombuffer(counts, kind)[:part.stop - part.start].astype(np.int64), top)
+            new = part.start + np.flatnonzero((seen[part] >= top) & (reached[part] == NEVER))
+            reached[new] = step
+            if len(new) and new[0] < cells // 2:  # the longest phrases activate no others
+                latest = step
         known.destroy()
-        new = (seen >= top) & (reached == NEVER)
-        reached[new] = step
-        if new[:cells // 2].any():  # the longest phrases activate no others
-            latest = step
         step += 1
     return reached
 
 
-def phrase_counts(docs: DataFrame, threshold: int = 100, longest: int = 5, shards: int = 4, cells: int = 1 << 26) -> DataFrame:
+def phrase_counts(docs: DataFrame, threshold: int = 100, longest: int = 5, shards: int = 4, cells: int = 1 << 25) -> DataFrame:
     """(lang, phrase, n) of all phrases of 1 to `longest` words that occur `threshold` times or more in a language.
 
     The empty phrase stands for all words of the language.  docs has lang (null counts as `und`) and text; other columns are
