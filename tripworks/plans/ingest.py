@@ -10,6 +10,8 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from tripworks.functions.columns import declared_year
 from tripworks.plans.cleaning import clean_trips
 from tripworks.sources.landing import landing_names
 from tripworks.sources.ledger import FileLedger, state_of
-from tripworks.sources.published import publish_trips
+from tripworks.sources.published import publish_trips, read_published
 
 
 def unseen_files(listing: DataFrame, ledger_rows: DataFrame) -> DataFrame:
@@ -119,3 +121,73 @@ def resume_stalled_files(
         ledger.complete(name, now)
         done.append(name)
     return done
+
+
+def sync_actions(listing: DataFrame, ledger_rows: DataFrame) -> DataFrame:
+    """What a sync does with every name in the landing area or the ledger: ``file_name, action, last_modified``.
+
+    ``new``: never tracked; ``stalled``: its last load did not finish;
+    ``changed``: uploaded again since its load; ``kept``: up to date;
+    ``absent``: tracked, but no longer in the landing area.
+    """
+    names = landing_names(listing).select(F.col("base_name").alias("file_name"), "last_modified")
+    joined = names.join(state_of(ledger_rows).select("file_name", "status", "transformed_at"), "file_name", "full_outer")
+    action = (
+        F.when(F.col("last_modified").isNull(), "absent")
+        .when(F.col("status").isNull(), "new")
+        .when(F.col("status") == "new", "stalled")
+        .when(F.col("last_modified") > F.col("transformed_at"), "changed")
+        .otherwise("kept")
+    )
+    return joined.select("file_name", action.alias("action"), "last_modified")
+
+
+@dataclass
+class SyncReport:
+    """What one sync saw and did: the action of each file, trips published from it, and why loads failed."""
+
+    actions: dict[str, str] = field(default_factory=dict)
+    trips: dict[str, int] = field(default_factory=dict)
+    failed: dict[str, str] = field(default_factory=dict)
+
+
+def sync_landing_area(
+    listing: DataFrame,
+    rows_of: Callable[[str], DataFrame],
+    zones: DataFrame,
+    ledger: FileLedger,
+    root: str,
+    now: dt.datetime | None = None,
+    exact: bool = True,
+    config: CleaningConfig = DEFAULT_CONFIG,
+) -> SyncReport:
+    """Loads every landing file that is new, stalled or changed, each on its own.
+
+    Untracked files are registered and changed ones reopened before any load,
+    so a run that is cut short shows what is left to do.  Files are loaded in
+    upload order, each replacing its year, and marked ``done`` after the write.
+    A file without rows or without a year in its name fails, as does one whose load
+    breaks: it stays ``new`` with its reason in the report, published years
+    keep their rows, and the other files still load.  The next sync tries it again.
+    """
+    now = now or _now()
+    # One row per file name.
+    planned = sync_actions(listing, ledger.events()).orderBy("last_modified", "file_name").collect()
+    report = SyncReport(actions={r["file_name"]: r["action"] for r in planned})
+    due = {action: [name for name, a in report.actions.items() if a == action] for action in ("new", "stalled", "changed")}
+    if due["new"]:
+        ledger.register(due["new"], now)
+    if due["changed"]:
+        ledger.reopen(due["changed"], now)
+    for name in (name for name, action in report.actions.items() if action in due):
+        try:
+            year = declared_year(name)
+            if rows_of(name).isEmpty():
+                raise ValueError(f"no rows: {name}")
+            load_file(name, rows_of, zones, root, exact, config)
+            report.trips[name] = read_published(listing.sparkSession, root).where(F.col("year") == year).count()
+        except (ValueError, PySparkException, Py4JError) as error:
+            report.failed[name] = str(error).splitlines()[0]
+        else:
+            ledger.complete(name, now)
+    return report

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripworks.plans import ingest
+from tripworks.runs.cleaning import CLEAN_TRIPS_EXACT_SQL
 from tripworks.session import run_folder
 from tripworks.sources.landing import landing_names
 from tripworks.sources.ledger import FileLedger
@@ -101,3 +102,30 @@ def resume_stalled_files_at(spark: SparkSession, tables_dir: str, now: dt.dateti
     run = _Run(spark, tables_dir, "resume_stalled_files")
     ingest.resume_stalled_files(run.listing, run.rows_of, run.zones, run.ledger, run.root, now=now)
     return run.ledger.state().select("file_name", "status", "transformed_at")
+
+
+def sync_landing_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Loads all landing files that are untracked, stalled or uploaded again; returns what happened to each name."""
+    run = _Run(spark, tables_dir, "sync_landing_area")
+    report = ingest.sync_landing_area(run.listing, run.rows_of, run.zones, run.ledger, run.root)
+    rows = [(name, action, report.trips.get(name, 0)) for name, action in report.actions.items()]
+    return spark.createDataFrame(rows, "file_name string, action string, trips long").join(
+        run.ledger.state().select("file_name", "status"), "file_name").select("file_name", "action", "status", "trips")
+
+
+SYNC_LANDING_AREA_SQL = f"""
+WITH l AS (SELECT trim(regexp_extract(key, '[^/]*$')) AS file_name, max(last_modified) AS uploaded FROM landing_files
+           WHERE trim(regexp_extract(key, '[^/]*$')) <> '' GROUP BY 1),
+g AS (SELECT file_name, bool_or(status = 'done') AS done, max(transformed_at) AS loaded FROM file_ledger GROUP BY file_name),
+a AS (SELECT coalesce(l.file_name, g.file_name) AS file_name,
+        CASE WHEN l.file_name IS NULL THEN 'absent' WHEN g.file_name IS NULL THEN 'new' WHEN NOT g.done THEN 'stalled'
+             WHEN l.uploaded > g.loaded THEN 'changed' ELSE 'kept' END AS action, coalesce(g.done, false) AS done
+      FROM l FULL OUTER JOIN g ON l.file_name = g.file_name),
+-- Every year comes from one file here.
+f AS (SELECT source_file, CAST(split_part(source_file, '_', 1) AS INTEGER) AS year FROM trip_records GROUP BY 1),
+t AS (SELECT f.source_file, count(c.year) AS trips FROM f LEFT JOIN ({CLEAN_TRIPS_EXACT_SQL}) c ON c.year = f.year GROUP BY 1)
+SELECT a.file_name, a.action,
+  CASE WHEN a.action IN ('kept', 'absent') THEN CASE WHEN a.done THEN 'done' ELSE 'new' END
+       WHEN t.source_file IS NOT NULL THEN 'done' ELSE 'new' END AS status,
+  CASE WHEN a.action IN ('kept', 'absent') THEN 0 ELSE coalesce(t.trips, 0) END AS trips
+FROM a LEFT JOIN t ON t.source_file = a.file_name"""
