@@ -12,7 +12,7 @@ import pytest
 
 from tripworks.session import build_session
 
-TABLES = ["trip_records", "taxi_zones", "landing_files", "file_ledger"]
+TABLES = ["trip_records", "taxi_zones", "landing_files", "file_ledger", "recent_pickups"]
 
 
 @pytest.fixture(scope="session")

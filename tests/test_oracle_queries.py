@@ -6,12 +6,12 @@ import inspect
 
 import pytest
 
-from tripworks.runs import audits, cleaning, ingest, publishing, reports, streams
+from tripworks.runs import audits, cleaning, ingest, planning, publishing, reports, streams
 
 
 def _pairs():
     out = []
-    for module in (cleaning, reports, audits, ingest, publishing, streams):
+    for module in (cleaning, reports, planning, audits, ingest, publishing, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             sql = getattr(module, f"{name.upper()}_SQL", None)
             if fn.__module__ == module.__name__ and isinstance(sql, str):
@@ -24,7 +24,8 @@ PAIRS = _pairs()
 # The cleaning core, also checked on the table copy with nulls, repeats and duplicate keys.
 CORE = {"clean_trips_exact", "clean_trips_documented", "cleaning_funnel", "zone_join_audit",
         "trip_outlier_bounds_exact", "fare_floor_exact", "quarantine_bad_trips", "duplicate_trip_records",
-        "raw_column_profile", "read_zone_lookup", "list_landing_files", "unseen_files", "file_load_status"}
+        "raw_column_profile", "read_zone_lookup", "list_landing_files", "unseen_files", "file_load_status", "trips_under_way", "next_pickup_wait",
+        "refunded_trip_revenue", "revenue_change_drivers", "like_for_like_trip_cost", "yearly_file_drift"}
 
 
 def test_every_statement_has_a_job():

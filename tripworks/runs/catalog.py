@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripworks.runs import audits, cleaning, ingest, models, publishing, reports, streams
+from tripworks.runs import audits, cleaning, ingest, models, planning, publishing, reports, streams
 
-_MODULES = (cleaning, reports, audits, ingest, publishing, streams, models)
+_MODULES = (cleaning, reports, planning, audits, ingest, publishing, streams, models)
 
 
 def available_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -17,8 +17,9 @@ from tripworks.session import run_folder
 from tripworks.sources.published import read_published
 from tripworks.sources.tables import table_path, taxi_zones
 from tripworks.streaming import jobs
+from tripworks.streaming.alerts import ALERT_SCHEMA, demand_alerts
 from tripworks.streaming.sinks import latest_per_key, read_batches
-from tripworks.streaming.sources import trip_record_stream
+from tripworks.streaming.sources import pickup_stream, trip_record_stream
 
 DAILY_REVENUE_SCHEMA = T.StructType([
     T.StructField("pickup_date", T.DateType()),
@@ -85,3 +86,20 @@ def stream_ingest_trip_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 STREAM_INGEST_TRIP_FILES_SQL = CLEAN_TRIPS_EXACT_SQL
+
+
+def stream_demand_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watches the pickup feed to its end and returns each sudden surge of a zone once."""
+    folder = run_folder(spark, "stream_demand_alerts")
+    demand_alerts(pickup_stream(spark, table_path(tables_dir, "recent_pickup[s]")), folder).awaitTermination()
+    return read_batches(spark, f"{folder}/alerts", ALERT_SCHEMA)
+
+
+STREAM_DEMAND_ALERTS_SQL = """
+WITH p AS (SELECT pu_location_id AS z, epoch(pickup_time)::BIGINT AS s FROM recent_pickups WHERE pickup_time IS NOT NULL AND pu_location_id IS NOT NULL),
+feed AS (SELECT min(s) // 3600 AS first, (max(s) - 1800) // 3600 AS open FROM p),
+c AS (SELECT z, s // 3600 AS h, count(*) AS n FROM p GROUP BY ALL),
+u AS (SELECT c.z, c.h, c.n, (SELECT coalesce(sum(o.n), 0) / 4 FROM c o WHERE o.z = c.z AND o.h IN (c.h - 168, c.h - 336, c.h - 504, c.h - 672)) AS usual FROM c),
+g AS (SELECT u.* FROM u, feed WHERE h < open AND h >= first + 672 AND n >= 2 * usual AND n - usual >= 6 * greatest(1, sqrt(usual)))
+SELECT z AS pu_location_id, make_timestamp(h * 3600000000) AS surge_start, n AS pickups, usual
+FROM g WHERE NOT EXISTS (SELECT 1 FROM g o WHERE o.z = g.z AND o.h = g.h - 1)"""

@@ -103,3 +103,12 @@ LEDGER_SCHEMA = T.StructType(
         T.StructField("transformed_at", T.TimestampType(), True),
     ]
 )
+
+# One row per pickup of the live feed.
+PICKUP_SCHEMA = T.StructType(
+    [
+        T.StructField("pickup_id", T.LongType(), True),
+        T.StructField("pickup_time", T.TimestampType(), True),
+        T.StructField("pu_location_id", T.ShortType(), True),
+    ]
+)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripworks.schema import RAW_COLUMNS, RAW_TRIP_SCHEMA, TRIP_RECORD_COLUMNS, TRIP_RECORD_SCHEMA
+from tripworks.schema import PICKUP_SCHEMA, RAW_COLUMNS, RAW_TRIP_SCHEMA, TRIP_RECORD_COLUMNS, TRIP_RECORD_SCHEMA
 
 
 def trip_record_stream(
@@ -38,3 +38,11 @@ def trip_csv_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return reader.csv(folder).select(name.alias("source_file"), *RAW_COLUMNS)
+
+
+def pickup_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The live pickup feed: ``pickup_id, pickup_time, pu_location_id`` of the Parquet files arriving in ``folder``."""
+    reader = spark.readStream.schema(PICKUP_SCHEMA)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(folder)
