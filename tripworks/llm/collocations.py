@@ -6,9 +6,9 @@ is activated as soon as the phrases without its first and without its last word
 reached the threshold, counts from the next shard on, and is done after one full circle.
 So phrases of all lengths are counted in the same scans.
 
-While scanning, phrases are counted in a fixed number of cells by their hash.  A cell that several
-phrases share reaches the threshold early, never late, so no frequent phrase is missed.  One last scan
-counts the phrases of the cells that reached it by their words, which makes all results exact.
+While scanning, each phrase is counted in two of a fixed number of cells, by its hash, and has reached the
+threshold once both have.  Cells that several phrases share may do so early, never late, so no frequent
+phrase is missed.  One last scan counts the phrases that reached it by their words, which makes all results exact.
 """
 
 from __future__ import annotations
@@ -27,10 +27,11 @@ from tripworks.session import run_folder
 #: Cells that travel together in one row.
 CHUNK = 1 << 16
 #: Bytes of text whose words are counted together.
-SLICE = 1 << 23
+SLICE = 1 << 22
 NEVER = 255
 
-_FACTOR, _SPREAD = np.uint64(0xD6E8FEB86659FD93), np.uint64(0x9E3779B97F4A7C15)
+_FACTOR = np.uint64(0xD6E8FEB86659FD93)
+_SPREADS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 #: Characters that end a piece of text: . , ; : ! ? and the controls 10 to 13.
 _STOPS = np.zeros(256, bool)
 _STOPS[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -61,19 +62,23 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
         yield words, data, starts, ends, row + rows
 
 
-def _phrases(words: np.ndarray, longest: int, cells: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length: (length, hash, cell, within one piece) of the phrases that begin at each word.
+def _phrases(words: np.ndarray, longest: int, cells: int) -> Iterator[tuple[int, np.ndarray, list[np.ndarray], np.ndarray]]:
+    """For each length: (length, hash, both cells, within one piece) of the phrases that begin at each word.
 
-    Phrases of the longest length have the upper half of the cells to themselves.
+    Phrases of the longest length have the last eighth of the cells to themselves.
     """
     continues, values = (words & np.uint64(1)).astype(bool), words | np.uint64(1)
-    joined, whole = values, np.ones(len(words), bool)
-    shift = np.uint64(64 - (cells // 2).bit_length() + 1)
+    joined, whole, half = values, np.ones(len(words), bool), np.uint64(32)
     for length in range(1, longest + 1):
         if length > 1:
             joined = joined[:-1] * _FACTOR + values[length - 1:]
             whole = whole[:-1] & continues[length - 1:]
-        yield length, joined, (joined * _SPREAD >> shift).astype(np.int64) + (length == longest) * (cells // 2), whole
+        first, room = (cells - cells // 8, cells // 8) if length == longest else (0, cells - cells // 8)
+        yield length, joined, [((joined * spread >> half) * np.uint64(room) >> half).astype(np.int64) + first for spread in _SPREADS], whole
+
+
+def _reached(table: np.ndarray, places: list[np.ndarray]) -> np.ndarray:
+    return np.maximum(table[places[0]], table[places[1]])
 
 
 def _later(reached: np.ndarray) -> np.ndarray:
@@ -94,15 +99,15 @@ def _frequent_cells(staged: str, docs: DataFrame, threshold: int, longest: int,
             for batch in batches:
                 for row in batch.column(0):
                     before = None
-                    for length, _, cell, whole in _phrases(np.frombuffer(row.as_py(), np.uint64), longest, cells):
+                    for length, _, places, whole in _phrases(np.frombuffer(row.as_py(), np.uint64), longest, cells):
                         if length == 1:
                             active = whole & (step < shards)
                         else:
                             since = _later(before)
                             active = whole & (since < step) & (since.astype(np.int16) >= step - shards)
-                        places, n = np.unique(cell[active], return_counts=True)
-                        found[places] = np.minimum(found[places] + n, top)
-                        before = table[cell]
+                        counted, n = np.unique(np.concatenate([place[active] for place in places]), return_counts=True)
+                        found[counted] = np.minimum(found[counted] + n, top)
+                        before = _reached(table, places)
             places = np.flatnonzero(found)
             cuts = np.searchsorted(places, np.arange(0, cells + CHUNK, CHUNK))
             some = np.flatnonzero(np.diff(cuts))
@@ -130,7 +135,7 @@ def _frequent_cells(staged: str, docs: DataFrame, threshold: int, longest: int,
             seen[part] = np.minimum(seen[part] + np.frombuffer(counts, kind)[:part.stop - part.start].astype(np.int64), top)
             new = part.start + np.flatnonzero((seen[part] >= top) & (reached[part] == NEVER))
             reached[new] = step
-            if len(new) and new[0] < cells // 2:  # the longest phrases activate no others
+            if len(new) and new[0] < cells - cells // 8:  # the longest phrases activate no others
                 latest = step
         known.destroy()
         step += 1
@@ -144,9 +149,9 @@ def phrase_counts(docs: DataFrame, threshold: int = 100, longest: int = 5, shard
     ignored, and null or empty texts and an empty table add nothing.  A-Z count as lower case.  Words end at spaces and
     tabs, and no phrase reaches over . , ; : ! ? or a line's end.
 
-    cells is a power of two.  Every Python worker holds one byte for each cell, and so do the driver and the tasks that count.
-    With fewer cells than a hundredth of all words, few phrases can be told apart early and the last
-    scan counts most of them; the result stays the same.
+    Every Python worker holds one byte for each cell, and so do the driver and the tasks that count.  With fewer
+    cells than a twentieth of all words, few phrases can be told apart early and the last scan counts most of
+    them; the result stays the same.
     """
     folder = run_folder(docs.sparkSession, "phrases")
     texts = docs.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), "text").where("text IS NOT NULL")
@@ -167,8 +172,8 @@ def phrase_counts(docs: DataFrame, threshold: int = 100, longest: int = 5, shard
             langs = batch.column(0).to_pylist()
             for words, data, starts, ends, rows in _words(batch):
                 text, before = data.tobytes().lower(), None
-                for length, joined, cell, whole in _phrases(words, longest, cells):
-                    own = table[cell]
+                for length, joined, places, whole in _phrases(words, longest, cells):
+                    own = _reached(table, places)
                     kept = np.flatnonzero(whole & (own != NEVER) & (length == 1 or _later(before) != NEVER))
                     _, first, n = np.unique(joined[kept], return_index=True, return_counts=True)
                     first, before = kept[first], own
