@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tripworks.llm.tokens import WordEncoder
+from tripworks.llm.tokens import encoded_texts
 
 # Made-up texts with the encoder's divider, odd white space, and strings of special tokens.
 TEXTS = ["", " ", "0", " 0", "a 0 b", "0 0 0", "x  y\n z 0\n", "<|endoftext|> a", "it's 0's '0 10 ０ ٠", "a b ́c", "\n", "a ", " a",
@@ -17,8 +18,7 @@ TEXTS = ["", " ", "0", " 0", "a 0 b", "0 0 0", "x  y\n z 0\n", "<|endoftext|> a"
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_ids_equal_those_of_whole_texts(name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    encoder, tokenizer = WordEncoder(path), Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    for texts in (TEXTS, TEXTS[::-1], TEXTS[3:7]):
-        for text, ids in zip(texts, encoder.encode(texts, 7)):
-            assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 7]
+    tokenizer = Tokenizer.from_file(path)
+    for texts in (TEXTS, TEXTS[::-1], TEXTS[3:7], [None], []):
+        found = [ids.tolist() for ids in encoded_texts(path, pa.array(texts, pa.string()), 7)]
+        assert found == [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 7] for text in texts]

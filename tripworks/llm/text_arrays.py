@@ -18,13 +18,9 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 2**64)
 
 
-def _byte_values() -> np.ndarray:
-    values = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
-    values[ord("A"):ord("Z") + 1] = values[ord("a"):ord("z") + 1]
-    return values
-
-
-_BYTES = _byte_values()
+_EXACT_BYTES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+_BYTES = _EXACT_BYTES.copy()
+_BYTES[ord("A"):ord("Z") + 1] = _BYTES[ord("a"):ord("z") + 1]
 _powers = {m: np.ones(1, np.uint64) for m in (_MULTIPLIER, _INVERSE)}
 
 
@@ -76,10 +72,10 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A hash of the bytes between each start and end."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, same_case: bool = True) -> np.ndarray:
+    """A hash of the bytes between each start and end; A-Z count as lower case if `same_case`."""
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTES[data] * _power(_MULTIPLIER, len(data)), out=sums[1:])
+    np.cumsum((_BYTES if same_case else _EXACT_BYTES)[data] * _power(_MULTIPLIER, len(data)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * _power(_INVERSE, len(data))[starts])
 
 

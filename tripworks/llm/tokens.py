@@ -1,4 +1,4 @@
-"""Token ids of texts: the tokenizers library behind a cache of repeated words."""
+"""Token ids of texts: the tokenizers library behind a cache of words."""
 
 from __future__ import annotations
 
@@ -10,94 +10,109 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tripworks.llm.text_arrays import text_slices
+from tripworks.llm.text_arrays import span_hashes, text_slices
 
-#: Distinct words whose ids a process keeps (about 200 bytes each); beyond it the cache starts anew.
-CACHED_WORDS = 800_000
+#: Places of the cache, and the most ids of a word that it holds; it takes 22 MB however long a process lives.
+PLACES, WORD_IDS = 1 << 19, 8
 #: Stands between new words that are encoded as one text.
 DIVIDER = " 0"
+#: Sets the first word of a text, which follows no space, apart from the same word after a space.
+_FIRST = np.uint64(0x5851F42D4C957F2D)
+
+
+def _picked(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of runs, given where each begins and its size."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(begins - ends + sizes, sizes)
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer file, each distinct word once.
+    """Encodes texts with a tokenizer file, looking up words that it has encoded before.
 
     The ids equal those of the tokenizer on the whole text, for tokenizers that split texts at white space
-    before they merge characters.  Strings of special tokens inside a text are ordinary text.
+    before they merge characters.  A text that holds the string of a special token is encoded as a whole, as that string
+    has an id of its own.
 
-    New words are joined by a divider and encoded together, which takes half the time of one call a word.  Only
-    the divider gives its id, as no word with a 0 is among them.
+    Each word has one place in the cache, by its 64-bit hash, and the last word there stays.  New words are joined by a divider and
+    encoded together, which takes half the time of one call a word.  Only the divider gives its id, as no word
+    with a 0 is among them.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._divider = self._encode_batch([DIVIDER])[0]
-        self._forget()
-
-    def _forget(self) -> None:
-        # A word that follows a single space is its own key; the first word of a text has a space before it.
-        self._known: dict[str, int] = {}
-        self._ids = np.zeros(1 << 16, np.uint32)
-        self._ends = np.zeros(1 << 16, np.int64)  # of the ids of word k; those of word 0 begin at 0
+        self._hashes = np.zeros(PLACES, np.uint64)
+        self._sizes = np.zeros(PLACES, np.int64)
+        self._ids = np.zeros((PLACES, WORD_IDS), np.uint32)
 
     def _encode_batch(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of words that each follow a space, one after another, and how many each has."""
-        joined = DIVIDER.join(words) + DIVIDER
-        ids = np.array(self._encode_batch([joined])[0], np.uint32)
-        divider = ids == self._divider[0]
-        return ids[~divider], np.diff(np.flatnonzero(divider), prepend=-1) - 1
-
-    def _learn(self, words: list[str]) -> None:
-        # The first word of a text has no space before it and can't follow a divider.
-        alone = [word for word in words if word[0] == " " or "0" in word or len(self._divider) > 1]
-        together = [" " + word for word in set(words).difference(alone)]
-        encoded = self._encode_batch([word[1:] if word[0] == " " else " " + word for word in alone])
+        """The ids of words, one after another, and how many each has; a word after a space begins with it."""
+        together = np.array([word[0] == " " and "0" not in word for word in words]) & (len(self._divider) == 1)
+        order = np.concatenate((np.flatnonzero(~together), np.flatnonzero(together)))
+        encoded = self._encode_batch([words[k] for k in np.flatnonzero(~together)])
         ids, sizes = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32), np.array([len(x) for x in encoded], np.int64)
-        if together:
-            more, more_sizes = self._encode_words(together)
-            ids, sizes = np.concatenate((ids, more)), np.concatenate((sizes, more_sizes))
-        first = len(self._known)
-        begin = int(self._ends[first - 1]) if first else 0
-        ends = begin + np.cumsum(sizes)
-        while len(self._ends) < first + len(words):
-            self._ends = np.concatenate((self._ends, np.zeros_like(self._ends)))
-        while len(self._ids) < ends[-1]:
-            self._ids = np.concatenate((self._ids, np.zeros_like(self._ids)))
-        self._ends[first:first + len(words)] = ends
-        self._ids[begin:ends[-1]] = ids
-        self._known.update(zip(itertools.chain(alone, (word[1:] for word in together)), range(first, first + len(words))))
-
-    def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
-        """The ids of each text, followed by `end_id`."""
-        if len(self._known) > CACHED_WORDS:
-            self._forget()
-        parts = [text.split(" ") for text in texts]
-        for part in parts:
-            part[0] = " " + part[0]
-        unseen = set(itertools.filterfalse(self._known.__contains__, itertools.chain.from_iterable(parts)))
+        if together.any():
+            joined = np.array(self._encode_batch([DIVIDER.join(words[k] for k in np.flatnonzero(together)) + DIVIDER])[0], np.uint32)
+            divider = joined == self._divider[0]
+            ids, sizes = np.concatenate((ids, joined[~divider])), np.concatenate((sizes, np.diff(np.flatnonzero(divider), prepend=-1) - 1))
+        back = np.argsort(order)
+        return ids[_picked((np.cumsum(sizes) - sizes)[back], sizes[back])], sizes[back]
+
+    def encode(self, data: np.ndarray, offsets: np.ndarray, end_id: int) -> list[np.ndarray]:
+        """The ids of each text, followed by `end_id`; text k is the UTF-8 between offsets k and k + 1."""
+        raw, rows = data.tobytes(), len(offsets) - 1
+        # A word goes from one space to the next; the first of a text begins with it.
+        spaces = np.flatnonzero(data == 0x20)
+        first = np.arange(rows) + np.searchsorted(spaces, offsets[:-1])
+        starts, ends = np.empty(len(spaces) + rows, np.int64), np.empty(len(spaces) + rows, np.int64)
+        begins = np.zeros(len(starts), bool)
+        begins[first] = True
+        starts[begins], starts[~begins] = offsets[:-1], spaces + 1
+        last = np.append(first[1:], len(starts)) - 1
+        stops = np.zeros(len(starts), bool)
+        stops[last] = True
+        ends[stops], ends[~stops] = offsets[1:], spaces
+        hashes = span_hashes(np.append(data, np.uint8(0)), starts, ends, same_case=False) ^ np.where(begins, _FIRST, np.uint64(0))
+        places = (hashes % np.uint64(PLACES)).astype(np.int64)
+        unknown = np.flatnonzero((self._hashes[places] != hashes) | (self._sizes[places] == 0))
+        _, at, which = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        at = unknown[at]
+        words = [("" if alone else " ") + raw[a:b].decode(errors="replace") for a, b, alone in zip(starts[at].tolist(), ends[at].tolist(), begins[at].tolist())]
         # White space beside a space may belong to it: such a text is encoded as a whole.
-        mixed = {word for word in unseen if not word or word[-1].isspace() or word[word[0] == " "].isspace()}
-        whole = {}
-        if mixed:
-            rows = [row for row, part in enumerate(parts) if not mixed.isdisjoint(part)]
-            whole = dict(zip(rows, self._encode_batch([texts[row] for row in rows])))
-            for row in rows:
-                parts[row] = []
-            unseen -= mixed
-        if unseen:
-            self._learn(list(unseen))
-        sizes = [len(part) for part in parts]
-        which = np.fromiter(map(self._known.__getitem__, itertools.chain.from_iterable(parts)), np.int64, sum(sizes))
-        ends = self._ends[which]
-        begins = np.where(which > 0, self._ends[which - 1], 0)
-        total = np.concatenate(([0], np.cumsum(ends - begins)))
-        ids = self._ids[np.arange(total[-1]) + np.repeat(begins - total[:-1], ends - begins)]
-        cuts = total[np.concatenate(([0], np.cumsum(sizes)))]
-        return [np.append(np.array(whole[row], np.uint32) if row in whole else ids[cuts[row]:cuts[row + 1]], np.uint32(end_id))
-                for row in range(len(texts))]
+        mixed = np.array([word in ("", " ") or word[-1].isspace() or word[word[0] == " "].isspace() for word in words], bool)
+        row_of = np.searchsorted(first, unknown[mixed[which]], "right") - 1
+        special = [row for name in self._special if name.encode() in raw for row in range(rows) if name.encode() in raw[offsets[row]:offsets[row + 1]]]
+        entire = sorted({*row_of.tolist(), *special})
+        whole = dict(zip(entire, self._encode_batch([raw[offsets[row]:offsets[row + 1]].decode(errors="replace") for row in entire])))
+
+        # Texts that are encoded as a whole take no ids from their words.
+        ids, fresh = self._encode_words([word for word, odd in zip(words, mixed.tolist()) if not odd]) if not mixed.all() else (np.zeros(0, np.uint32), np.zeros(0, np.int64))
+        new_sizes = np.zeros(len(words), np.int64)
+        new_sizes[~mixed] = fresh
+        new_begins = np.cumsum(new_sizes) - new_sizes
+        sizes = self._sizes[places]
+        sizes[unknown] = new_sizes[which]
+        from_cache = np.ones(len(sizes), bool)
+        from_cache[unknown] = False
+        found = np.empty(sizes.sum(), np.uint32)
+        targets = np.cumsum(sizes) - sizes
+        found[_picked(targets[from_cache], sizes[from_cache])] = self._ids.reshape(-1)[_picked(places[from_cache] * WORD_IDS, sizes[from_cache])]
+        found[_picked(targets[unknown], sizes[unknown])] = ids[_picked(new_begins[which], new_sizes[which])]
+
+        # Of new words with the same place only the last is kept.
+        short = np.flatnonzero((new_sizes > 0) & (new_sizes <= WORD_IDS))
+        _, latest = np.unique(places[at[short]][::-1], return_index=True)
+        short = short[::-1][latest]
+        kept = places[at[short]]
+        self._hashes[kept], self._sizes[kept] = hashes[at[short]], new_sizes[short]
+        self._ids.reshape(-1)[_picked(kept * WORD_IDS, new_sizes[short])] = ids[_picked(new_begins[short], new_sizes[short])]
+
+        cuts = np.append(targets, len(found))[np.append(first, len(starts))]
+        return [np.append(np.array(whole[row], np.uint32) if row in whole else found[cuts[row]:cuts[row + 1]], np.uint32(end_id)) for row in range(rows)]
 
 
 @functools.lru_cache(maxsize=1)
@@ -109,5 +124,5 @@ def word_encoder(path: str) -> WordEncoder:
 def encoded_texts(tokenizer: str, column: pa.Array, end_id: int) -> Iterator[np.ndarray]:
     """The ids of each row of a text column, a null row being empty; a few rows are encoded at a time."""
     encoder = word_encoder(tokenizer)
-    for row, _, offsets in text_slices(column):
-        yield from encoder.encode([text or "" for text in column.slice(row, len(offsets) - 1).to_pylist()], end_id)
+    for _, data, offsets in text_slices(column):
+        yield from encoder.encode(data, offsets, end_id)
