@@ -25,9 +25,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tripworks.llm.tokens import encoded_texts
+from tripworks.operators.enrich import broadcast_if_small
 
 #: A block is closed once it has so many ids; a longer document is a block of its own.
 BLOCK_IDS = 1 << 19
+#: Most blocks whose places are broadcast.
+PLACED_BLOCKS = 1_000_000
 BLOCK_SCHEMA = ("shard int, block int, doc_ids binary, lengths binary, n_tokens long, ranked binary, controls binary, data binary")
 
 # For each control byte, the sizes of its four numbers.
@@ -118,5 +121,5 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     [pa.array(np.frombuffer(doc_ids, "<i8")), pa.array(start + begins), pa.array([ids[4 * a:4 * b] for a, b in zip(begins, ends)], pa.binary())],
                     ["doc_id", "start", "ids"])
 
-    return (blocks.join(starts, ["shard", "block"]).select("start", "doc_ids", "lengths", "n_tokens", "ranked", "controls", "data")
+    return (blocks.join(broadcast_if_small(starts, PLACED_BLOCKS), ["shard", "block"]).select("start", "doc_ids", "lengths", "n_tokens", "ranked", "controls", "data")
             .mapInArrow(documents, "doc_id long, start long, ids binary"))
