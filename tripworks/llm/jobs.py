@@ -17,7 +17,7 @@ from tripworks.llm.quality_rules import judge_quality
 from tripworks.llm.secret_scan import fit_secrets, scan_secrets
 from tripworks.llm.sharding import document_bytes, read_shards, shard_map, with_places, write_shards
 from tripworks.llm.token_files import read_token_files, write_token_files
-from tripworks.llm.toxicity import fit_toxicity, score_toxicity
+from tripworks.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 from tripworks.llm.url_filter import filter_urls
 from tripworks.session import run_folder
 from tripworks.sources.tables import read_table
@@ -50,7 +50,7 @@ def toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four fifths of them."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").where(~is_held_out()).select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit_toxicity(docs, docs.join(labels, "doc_id")))
+    scored = score_toxicity(docs, fit_toxicity(docs, labelled_texts(docs, labels)))
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

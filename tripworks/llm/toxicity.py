@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from tripworks.llm.text_arrays import text_slices
 from tripworks.llm.text_columns import with_text_columns
+from tripworks.operators.enrich import broadcast_if_small
+from tripworks.session import checkpoint_root
 
 #: What a sign or digit may stand for inside a word.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "€": "e", "£": "l"}
@@ -197,6 +199,18 @@ def _fit_weights(found: list[list[int]], toxic: np.ndarray, features: int, steps
     return weights[:-1], float(weights[-1])
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_texts: int = 40_000) -> DataFrame:
+    """The columns text and toxic of about `max_texts` labelled documents, drawn by a hash of doc_id and written once.
+
+    The labels are drawn before they meet the texts, so that only a bounded table is broadcast and no text is shuffled.
+    """
+    checkpoint_root(docs.sparkSession)
+    labels = labels.select("doc_id", "toxic").where("doc_id IS NOT NULL AND toxic IS NOT NULL")
+    share = min(1.0, max_texts / max(1, labels.count()))
+    drawn = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) <= int(1_000_003 * share))
+    return docs.select("doc_id", "text").join(broadcast_if_small(drawn, 2 * max_texts), "doc_id").select("text", "toxic").checkpoint()
+
+
 def fit_toxicity(docs: DataFrame, labelled: DataFrame, max_texts: int = 40_000, max_features: int = 20_000) -> ToxicityModel:
     """Learn the character model from all texts of docs, and toxic words from the columns text and toxic of `labelled`.
 
