@@ -170,16 +170,16 @@ def fit_languages(labelled: DataFrame, max_windows: int = 12_000) -> ByteNetwork
 
 
 def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
-    """Add lang_pred, the predicted language of each text, and score, the network's probability of it.
+    """Add lang_pred, the likeliest language of each text, score, the network's probability of it, and noise.
 
-    All other columns of docs stay; older columns with these two names are replaced.  A null text, one without
-    any letter, one that the network takes for noise rather than for all languages together, and every text
-    without a network are `und` with score 0.
+    noise is true if the network takes a text for noise rather than for all languages together.  All other columns of docs stay;
+    older columns with these three names are replaced.  A null text, one without any letter, and every text without a
+    network are `und` with score 0; the first two are noise as well.
     """
     none = network.languages.index(UNDETERMINED) if network else 0
 
     def predict(texts: pa.Array) -> list[pa.Array]:
-        best, sure = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        best, sure, noise = np.zeros(len(texts), np.int64), np.zeros(len(texts)), np.zeros(len(texts), bool)
         for row, data, offsets in text_slices(texts, 1 << 16):
             cuts = [_as_windows(data[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
             counts = np.array([len(x) for x in cuts])
@@ -190,13 +190,13 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFram
             chances = np.concatenate([network.probabilities(joined[k:k + 64]) for k in range(0, len(joined), 64)])
             some = np.flatnonzero(counts)
             means = np.add.reduceat(chances, (np.cumsum(counts) - counts)[some], axis=0) / counts[some, None]
-            noise = means[:, none] > 0.5
-            means[:, none] = 0
-            best[row + some], sure[row + some] = np.where(noise, none, means.argmax(axis=1)), np.where(noise, 0, means.max(axis=1))
-        return [pa.array(network.languages).take(pa.array(best)), pa.array(sure.clip(0, 1))]
-
-    known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)) if network else F.lit(False)
-    scored = with_text_columns(docs, predict, "lang_pred string, score double") if network else (
-        docs.withColumn("lang_pred", F.lit(UNDETERMINED)).withColumn("score", F.lit(0.0)))
-    return scored.withColumn("lang_pred", F.when(known, F.col("lang_pred")).otherwise(UNDETERMINED)).withColumn(
-        "score", F.when(known, F.col("score")).otherwise(0.0))
+            noise[row + some] = means[:, none] > 0.5
+            means[:, none] = -1
+            best[row + some], sure[row + some] = means.argmax(axis=1), means.max(axis=1)
+        return [pa.array(network.languages).take(pa.array(best)), pa.array(sure.clip(0, 1)), pa.array(noise)]
+
+    letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    if network is None:
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0), "noise": ~letters})
+    return with_text_columns(docs, predict, "lang_pred string, score double, noise boolean").withColumns({
+        "lang_pred": F.when(letters, F.col("lang_pred")).otherwise(UNDETERMINED), "score": F.when(letters, F.col("score")).otherwise(0.0), "noise": F.col("noise") | ~letters})

@@ -236,7 +236,8 @@ def without_near_copies(docs: DataFrame, width: int = 5, threshold: Fraction = F
     stays; different texts under one doc_id count as one document.
     """
     groups = similar_groups(docs, width, threshold)
-    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("_rows"))
-    staying = docs.join(kept, "doc_id")
-    return (staying.where("_rows = 1").union(staying.where("_rows > 1").dropDuplicates(["doc_id", "text"])).select(docs.columns)
+    kept = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows"))
+    # The documents travel as one struct, so that no name can clash.
+    staying = docs.select(F.struct("*").alias("row"), "doc_id", "text").join(kept, "doc_id")
+    return (staying.where("rows = 1").union(staying.where("rows > 1").dropDuplicates(["doc_id", "text"])).select("row.*")
             .union(docs.where("doc_id IS NULL")))

@@ -88,10 +88,12 @@ def judge_quality(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """Add the counts of `with_measures`, base_failed, rejected_by and kept.
 
     base_failed marks texts of under 50 words and those of which over half the words lie in repeated windows.  The
-    cascade judges the others: rejected_by names the rule that drops a text, and kept is true if nothing does.  A null
+    cascade judges the others: kept is true if nothing drops a text, else rejected_by names the first rule in the order of `rules` that does.  A null
     text fails.  Older columns with these names are replaced.
     """
     order = order_rules(docs, rules)
     measured = with_measures(docs).withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
-    judged = measured.withColumn("rejected_by", F.when(~F.col("base_failed"), first_rejection(rules, order)))
+    # The measured order decides how soon a text is dropped, not which rule is named.
+    dropped = ~F.col("base_failed") & first_rejection(rules, order).isNotNull()
+    judged = measured.withColumn("rejected_by", F.when(dropped, first_rejection(rules, list(rules))))
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rejected_by").isNull())

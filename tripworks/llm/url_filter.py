@@ -66,7 +66,10 @@ def filter_urls(pages: DataFrame, allow: list[str], block: list[str]) -> DataFra
     rules = sorted([(rule, BLOCK) for rule in block] + [(rule, ALLOW) for rule in allow], key=lambda x: -len(x[0]))
     chosen = F.coalesce(*[F.when(_fits(rule), F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("known"))) for rule, verdict in rules],
                         F.lit(None).cast("struct<rule: string, known: string>"))
-    pages = with_host_and_path(pages)
+    added = ["host", "path", "rule", "score", "verdict"]
+    old = [F.col(f"page.`{name}`") for name in pages.columns if name.lower() not in added]
+    # The old columns travel as one struct, so that no name can clash.
+    pages = with_host_and_path(pages.select(F.struct("*").alias("page"), "url"))
     letters = F.regexp_replace(F.regexp_replace(F.lower(F.coalesce("url", F.lit(""))), "[0-9]", "0"), r"[^a-z0./\-_?=&%:#]", "~")
     pages = pages.withColumns({"_rule": chosen, "_plain": F.concat(F.lit("^^"), letters, F.lit("$"))})
     # Equal URLs are scored once.
@@ -77,4 +80,4 @@ def filter_urls(pages: DataFrame, allow: list[str], block: list[str]) -> DataFra
     limit = sum(row["mean"] for row in means) / 2 if len(means) == 2 else float("-inf")
     result = pages.join(scores.withColumnRenamed("score", "_score"), F.col("_plain") == F.col("plain"))
     judged = F.coalesce("_rule.known", F.when(F.col("_score") - limit >= 0, ALLOW).otherwise(BLOCK))
-    return result.withColumns({"rule": F.col("_rule.rule"), "score": F.col("_score") - (limit if len(means) == 2 else 0.0), "verdict": judged}).drop("_rule", "_plain", "_score", "plain")
+    return result.withColumns({"rule": F.col("_rule.rule"), "score": F.col("_score") - (limit if len(means) == 2 else 0.0), "verdict": judged}).select(*old, *added)
