@@ -16,11 +16,15 @@ def with_text_columns(docs: DataFrame, compute: Callable[[pa.Array], list[pa.Arr
     """
     added = StructType.fromDDL(schema)
     new = {name.lower() for name in added.names}
-    # The old columns travel as one struct, so that no name can clash.
-    packed = docs.select(F.struct(*[F.col(f"`{name}`") for name in docs.columns if name.lower() not in new]).alias("old"), F.col("text").alias("read"))
+    # All columns travel as one struct, so that no name can clash and the text is sent once.
+    packed = docs.select(F.struct("*").alias("old"))
+    text = [name.lower() for name in docs.columns].index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), *compute(batch.column(1))], ["old", *added.names])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *compute(batch.column(0).field(text))], ["old", *added.names])
+        # Workers live on after the task; what its batches took goes back to the system.
+        pa.default_memory_pool().release_unused()
 
-    return packed.mapInArrow(run, StructType([packed.schema["old"], *added.fields])).select("old.*", *added.names)
+    made = packed.mapInArrow(run, StructType([packed.schema["old"], *added.fields]))
+    return made.select(*[F.col(f"old.`{name}`") for name in docs.columns if name.lower() not in new], *added.names)

@@ -126,3 +126,4 @@ def encoded_texts(tokenizer: str, column: pa.Array, end_id: int) -> Iterator[np.
     encoder = word_encoder(tokenizer)
     for _, data, offsets in text_slices(column):
         yield from encoder.encode(data, offsets, end_id)
+    pa.default_memory_pool().release_unused()
