@@ -14,6 +14,7 @@ phrase is missed.  One last scan counts the phrases that reached it by their wor
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ from tripworks.session import run_folder
 CHUNK = 1 << 16
 #: Bytes of text whose words are counted together.
 SLICE = 1 << 22
+#: Phrases that a task sums up before it hands them on.
+HELD = 1_000_000
 NEVER = 255
 
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
@@ -105,7 +108,8 @@ def _frequent_cells(staged: str, docs: DataFrame, threshold: int, longest: int,
                         else:
                             since = _later(before)
                             active = whole & (since < step) & (since.astype(np.int16) >= step - shards)
-                        counted, n = np.unique(np.concatenate([place[active] for place in places]), return_counts=True)
+                        # A cell that has reached the threshold needs no further counts.
+                        counted, n = np.unique(np.concatenate([place[active & (table[place] == NEVER)] for place in places]), return_counts=True)
                         found[counted] = np.minimum(found[counted] + n, top)
                         before = _reached(table, places)
             places = np.flatnonzero(found)
@@ -142,6 +146,33 @@ def _frequent_cells(staged: str, docs: DataFrame, threshold: int, longest: int,
     return reached
 
 
+class _Tally:
+    """Counts of the phrases that a task has seen, by their hash."""
+
+    def __init__(self) -> None:
+        self.keys, self.rows, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.names: list[pa.RecordBatch] = []
+
+    def add(self, keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Add n to each of the distinct keys.  Returns where they are new; `names` must get those, in this order."""
+        at = np.searchsorted(self.keys, keys)
+        known = at < len(self.keys)
+        known[known] = self.keys[at[known]] == keys[known]
+        self.counts[self.rows[at[known]]] += n[known]
+        new = np.flatnonzero(~known)
+        # Both lists of keys are sorted, so the new ones go straight to their places.
+        self.keys = np.insert(self.keys, at[new], keys[new])
+        self.rows = np.insert(self.rows, at[new], len(self.counts) + np.arange(len(new)))
+        self.counts = np.concatenate([self.counts, n[new]])
+        return new
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        begin = 0
+        for names in self.names:
+            yield pa.RecordBatch.from_arrays([*names.columns, pa.array(self.counts[begin:begin + len(names)])], ["lang", "phrase", "n"])
+            begin += len(names)
+
+
 def phrase_counts(docs: DataFrame, threshold: int = 100, longest: int = 5, shards: int = 4, cells: int = 1 << 25) -> DataFrame:
     """(lang, phrase, n) of all phrases of 1 to `longest` words that occur `threshold` times or more in a language.
 
@@ -167,7 +198,7 @@ def phrase_counts(docs: DataFrame, threshold: int = 100, longest: int = 5, shard
     known = docs.sparkSession.sparkContext.broadcast(_frequent_cells(f"{folder}/words", docs, threshold, longest, shards, cells))
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = known.value
+        table, tally, totals = known.value, _Tally(), Counter()
         for batch in batches:
             langs = batch.column(0).to_pylist()
             for words, data, starts, ends, rows in _words(batch):
@@ -175,14 +206,17 @@ def phrase_counts(docs: DataFrame, threshold: int = 100, longest: int = 5, shard
                 for length, joined, places, whole in _phrases(words, longest, cells):
                     own = _reached(table, places)
                     kept = np.flatnonzero(whole & (own != NEVER) & (length == 1 or _later(before) != NEVER))
-                    _, first, n = np.unique(joined[kept], return_index=True, return_counts=True)
-                    first, before = kept[first], own
+                    keys, first, n = np.unique(joined[kept], return_index=True, return_counts=True)
+                    first, before = kept[first[tally.add(keys, n)]], own
                     phrases = [b" ".join(text[a:b].split()).decode(errors="replace") for a, b in zip(starts[first].tolist(), ends[first + length - 1].tolist())]
-                    yield pa.RecordBatch.from_arrays([pa.array([langs[row] for row in rows[first].tolist()], pa.string()), pa.array(phrases, pa.string()), pa.array(n.astype(np.int64))],
-                                                     ["lang", "phrase", "n"])
-                each, n = np.unique(rows, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([langs[row] for row in each.tolist()], pa.string()), pa.array([""] * len(each), pa.string()), pa.array(n.astype(np.int64))],
-                                                 ["lang", "phrase", "n"])
+                    tally.names.append(pa.RecordBatch.from_arrays([pa.array([langs[row] for row in rows[first].tolist()], pa.string()), pa.array(phrases, pa.string())], ["lang", "phrase"]))
+                for row, n in zip(*(x.tolist() for x in np.unique(rows, return_counts=True))):
+                    totals[langs[row]] += n
+                if len(tally.counts) >= HELD:
+                    yield from tally.batches()
+                    tally = _Tally()
+        yield from tally.batches()
+        yield pa.RecordBatch.from_arrays([pa.array(totals, pa.string()), pa.array([""] * len(totals), pa.string()), pa.array(totals.values(), pa.int64())], ["lang", "phrase", "n"])
 
     counted = texts.mapInArrow(exact, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     counted.where((F.col("n") >= threshold) | (F.col("phrase") == "")).write.parquet(f"{folder}/counts")
