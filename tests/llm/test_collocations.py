@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from tripworks.llm.collocations import mine_collocations
+from tripworks.llm.collocations import _Tally, mine_collocations
 
 
 def plain_collocations(rows, threshold, longest, top):
@@ -44,5 +46,17 @@ def test_equals_plain_counts(spark, cells):
     assert sorted(map(tuple, found)) == plain_collocations(rows, 12, 5, 60)
 
 
+def test_tally_sums_up_repeated_phrases():
+    rng, tally, wanted = random.Random(2), _Tally(), Counter()
+    for _ in range(30):
+        part = Counter(rng.choices(range(200), k=rng.randint(0, 90)))
+        wanted += part
+        keys = np.array(sorted(part), np.uint64)
+        new = keys[tally.add(keys, np.array([part[int(k)] for k in keys], np.int64))]
+        tally.names.append(pa.RecordBatch.from_arrays([pa.array(["x"] * len(new), pa.string()), pa.array([str(k) for k in new], pa.string())], ["lang", "phrase"]))
+    rows = [row for batch in tally.batches() for row in batch.to_pylist()]
+    assert len(rows) == len(wanted) and {int(r["phrase"]): r["n"] for r in rows} == wanted
+
+
 def test_empty_table(spark):
     assert mine_collocations(spark.createDataFrame([], "lang string, text string"), cells=64).count() == 0

@@ -56,9 +56,10 @@ def made_up_documents(seed):
 
 
 @pytest.mark.parametrize("width,threshold", [(3, Fraction(9, 10)), (5, Fraction(4, 5)), (1, Fraction(1, 2))])
-@pytest.mark.parametrize("tile", [1_000_000, 300])
-def test_groups_equal_all_pairs(spark, monkeypatch, width, threshold, tile):
+@pytest.mark.parametrize("tile,paired", [(1_000_000, 256), (300, 2)])
+def test_groups_equal_all_pairs(spark, monkeypatch, width, threshold, tile, paired):
     monkeypatch.setattr(ngram_join, "TILE_SHINGLES", tile)  # small tiles cut clusters into chunks
+    monkeypatch.setattr(ngram_join, "PAIRED", paired)  # with few pairs, shingles of four texts count as widespread
     rows = made_up_documents(width)
     found = ngram_join.similar_groups(spark.createDataFrame(rows, "doc_id long, text string"), width, threshold).collect()
     assert len(found) == len(rows)

@@ -33,6 +33,8 @@ from tripworks.session import checkpoint_root
 COUNTERS = 1 << 17
 #: A shingle of so many sets or fewer pairs them all; the sets of a more common one are tied in a row.
 PAIRED = 256
+#: Groups into which the sets of a passage that stands out in the whole corpus are dealt.
+PARTS = 64
 #: Shingles that one side of a tile holds at most, but for a single larger document.
 TILE_SHINGLES = 1_000_000
 
@@ -64,14 +66,18 @@ def _shared(n: int, threshold: Fraction) -> int:
 
 
 def _set_rows(docs: DataFrame, width: int, threshold: Fraction, counts: np.ndarray) -> DataFrame:
-    """doc_id, n_shingles, node and the rarest shingles, `_shared` of which any similar set has among its own."""
+    """doc_id, n_shingles, node and the rarest shingles, `_shared` of which any similar set has among its own.
+
+    The first `n_rare` of them aren't widespread, the others may each be in a large part of all sets.
+    """
     # Shingles of passages that many documents share stand out from the counters' usual values and come last.
     usual = np.median(counts)
     common = np.where(counts > usual + 6 * math.sqrt(usual) + 3, counts, 0)
+    widespread = usual + 6 * math.sqrt(usual) + PAIRED
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, nodes, rarest = [], [], []
+            sizes, nodes, rarest, rare = [], [], [], []
             for shingles in shingle_sets(batch.column(1), width):
                 n = len(shingles)
                 sizes.append(n)
@@ -79,35 +85,46 @@ def _set_rows(docs: DataFrame, width: int, threshold: Fraction, counts: np.ndarr
                 kept = n - math.ceil(threshold * n) + 1
                 if kept < 2 and n < threshold * (n + 1):  # only an equal set is similar
                     rarest.append(np.zeros(0, np.int64))
+                    rare.append(0)
                     continue
                 kept = min(n, kept - 1 + _shared(n, threshold))
-                order = np.lexsort((shingles, common[shingles & np.uint64(COUNTERS - 1)]))
-                rarest.append(shingles[order[:kept]].view(np.int64))
+                found = common[shingles & np.uint64(COUNTERS - 1)]
+                order = np.lexsort((shingles, found))[:kept]
+                rarest.append(shingles[order].view(np.int64))
+                rare.append(int((found[order] <= widespread).sum()))
             offsets = np.concatenate(([0], np.cumsum([len(x) for x in rarest]))).astype(np.int32)
             keys = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *rarest])))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), keys], ["doc_id", "n_shingles", "node", "rarest"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), keys, pa.array(rare, pa.int32())],
+                ["doc_id", "n_shingles", "node", "rarest", "n_rare"])
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, node long, rarest array<long>")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, node long, rarest array<long>, n_rare int")
 
 
 def _candidates(keys: DataFrame, threshold: Fraction) -> DataFrame:
-    """Edges (a, b) that connect all similar nodes, from rows node, n (size of its set), shingle.
+    """Edges (a, b) that connect all similar nodes, from rows node, n (size of its set), shingle, widespread.
 
     Nodes that share a shingle of few sets are paired, and pairs with enough such shingles stay.  A more common
     shingle ties each node to the one before it in order of size: every similar pair with that shingle is then
     connected through the nodes between, whose sizes are similar too.
     """
     ordered = Window.partitionBy("shingle").orderBy("n", "node")
-    found = keys.select("node", "n", F.count("*").over(Window.partitionBy("shingle")).alias("sets"),
-                        F.collect_list(F.struct("node", "n")).over(ordered.rowsBetween(1 - PAIRED, -1)).alias("before"))
+    similar_size = F.col("other.n") * threshold.denominator >= F.col("n") * threshold.numerator
+    found = keys.where("NOT widespread").select("node", "n", F.count("*").over(Window.partitionBy("shingle")).alias("sets"),
+                                                F.collect_list(F.struct("node", "n")).over(ordered.rowsBetween(1 - PAIRED, -1)).alias("before"))
     before = F.when(F.col("sets") > PAIRED, F.slice("before", -1, 1)).otherwise(F.col("before"))
-    pairs = (found.where("sets > 1 AND size(before) > 0").select("node", "n", "sets", F.explode(before).alias("other"))
-             .where(F.col("other.n") * threshold.denominator >= F.col("n") * threshold.numerator))
+    pairs = found.where("sets > 1 AND size(before) > 0").select("node", "n", "sets", F.explode(before).alias("other")).where(similar_size)
     # As in _shared, for the smaller of the two sets.
     least = F.greatest(F.lit(1), F.floor(F.col("smaller") / 20))
-    return (pairs.groupBy(F.col("other.node").alias("a"), F.col("node").alias("b"), F.col("other.n").alias("smaller"))
-            .agg(F.count("*").alias("shared"), F.max("sets").alias("sets")).where((F.col("sets") > PAIRED) | (F.col("shared") >= least)).select("a", "b"))
+    paired = (pairs.groupBy(F.col("other.node").alias("a"), F.col("node").alias("b"), F.col("other.n").alias("smaller"))
+              .agg(F.count("*").alias("shared"), F.max("sets").alias("sets")).where((F.col("sets") > PAIRED) | (F.col("shared") >= least)).select("a", "b"))
+    # The sets of a widespread shingle are tied within parts, and the first node of each size and part across them.
+    parts = keys.where("widespread").withColumn("part", F.pmod(F.xxhash64("node"), F.lit(PARTS)))
+    firsts = parts.groupBy("shingle", "n", "part").agg(F.min("node").alias("node"))
+    last = F.lag(F.struct("node", "n"))
+    tied = (parts.select("node", "n", last.over(Window.partitionBy("shingle", "part").orderBy("n", "node")).alias("other"))
+            .union(firsts.select("node", "n", last.over(Window.partitionBy("shingle").orderBy("n", "part")).alias("other"))))
+    return paired.union(tied.where(similar_size).select("other.node", "node").distinct())
 
 
 def _tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
@@ -216,7 +233,8 @@ def similar_groups(docs: DataFrame, width: int = 5, threshold: Fraction = Fracti
     counts = _shingle_counts(docs, width)
     sets = _set_rows(docs, width, threshold, counts).checkpoint()
     nodes = sets.where("doc_id IS NOT NULL AND size(rarest) > 0")
-    keys = nodes.groupBy("node").agg(F.first("rarest").alias("rarest"), F.first("n_shingles").alias("n")).select("node", "n", F.explode("rarest").alias("shingle"))
+    keys = (nodes.groupBy("node").agg(F.first("rarest").alias("rarest"), F.first("n_rare").alias("n_rare"), F.first("n_shingles").alias("n"))
+            .select("node", "n", "n_rare", F.posexplode("rarest").alias("at", "shingle")).select("node", "n", "shingle", (F.col("at") >= F.col("n_rare")).alias("widespread")))
     clusters = connected_components(_candidates(keys, threshold))
     members = (nodes.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
                .join(clusters.withColumnRenamed("component", "cluster"), "node")).checkpoint()
