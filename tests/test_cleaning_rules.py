@@ -17,7 +17,7 @@ from tripworks.operators.validation import (
     valid_trips,
     with_effective_fare,
 )
-from tripworks.functions.columns import parse_trip_time
+from tripworks.functions.columns import parse_trip_time, trip_seconds
 from tripworks.plans.cleaning import clean_trips
 from tripworks.sources.zones import zone_lookup
 from rows import trip, trips_frame, zones_frame
@@ -49,6 +49,21 @@ def test_time_parsing(spark, text, expected):
     assert df.select(parse_trip_time("t").alias("ts")).first()["ts"] == expected
 
 
+def test_durations_over_clock_changes_in_any_session_zone(spark):
+    # The clocks of New York go forward on 13 March 2022 at 2:00 and back on 6 November 2022 at 2:00.
+    trips = [("03/13/2022 01:50:00 AM", "03/13/2022 03:10:00 AM", 4800), ("03/12/2022 11:00:00 PM", "03/13/2022 11:00:00 PM", 86_400),
+             ("11/06/2022 12:30:00 AM", "11/06/2022 03:00:00 AM", 9000), ("11/06/2022 01:40:00 AM", "11/06/2022 01:50:00 AM", 600), ("07/01/2022 01:00:00 PM", None, None)]
+    rows = spark.createDataFrame(trips, "pickup string, dropoff string, seconds long")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("America/New_York", "UTC"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            found = rows.select(trip_seconds(parse_trip_time("pickup"), parse_trip_time("dropoff")).alias("found"), "seconds").collect()
+            assert [r.found for r in found] == [r.seconds for r in found]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_year_filter_bounds(spark):
     rows = [
         trip(tpep_pickup_datetime="01/01/2022 12:00:00 AM", tpep_dropoff_datetime="01/01/2022 12:30:00 AM"),

@@ -43,8 +43,9 @@ def parse_trip_time(text: str | Column, config: CleaningConfig = DEFAULT_CONFIG)
 
 def trip_seconds(pickup: str | Column = "tpep_pickup_datetime",
                  dropoff: str | Column = "tpep_dropoff_datetime") -> Column:
-    """Whole seconds from pickup to drop-off."""
-    return F.unix_seconds(_col(dropoff)) - F.unix_seconds(_col(pickup))
+    """Whole seconds from pickup to drop-off by the clock on the wall, whatever the session's time zone."""
+    clock = [F.unix_seconds(F.from_utc_timestamp(_col(time), F.current_timezone())) for time in (pickup, dropoff)]
+    return clock[1] - clock[0]
 
 
 def nan_to_null(c: str | Column) -> Column:
