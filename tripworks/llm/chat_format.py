@@ -27,6 +27,14 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def estimated_tokens(text: Column) -> Column:
+    """About how many tokens a text has: one for four ASCII characters, and one for each Chinese or Japanese character.
+
+    Letters of two bytes, as in Greek or Russian, count five eighths of a token.
+    """
+    return F.ceil((3 * F.octet_length(text) - F.length(text)) / 8)
+
+
 def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 512) -> DataFrame:
     """Windows of all conversations: conv_id, window, text, loss, repeated, n_tokens.
 
@@ -36,44 +44,46 @@ def format_conversations(turns: DataFrame, budget: int = 2048, history: int = 51
     text is the formatted window.  loss lists the parts under the loss as (start, end) in characters, end
     exclusive.  repeated is the number of turns at the beginning that only give context.  A span takes new turns up
     to half the budget and is closed by the turn that passes it, so a window keeps to `budget` unless that turn is longer than the other half.
-    Tokens are estimated as a quarter of the characters.
+    Tokens are estimated, see `estimated_tokens`.
     """
-    turns = turns.select("conv_id", F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    turns = turns.withColumn("tokens", F.ceil(F.length("text") / 4) + TEMPLATE_TOKENS).withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
+    # As a struct, a missing conv_id equals itself, so joins can keep the partitions of the sums before them.
+    turns = turns.select(F.struct("conv_id").alias("conv"), F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
+    turns = turns.withColumn("tokens", estimated_tokens(F.col("text")) + TEMPLATE_TOKENS).withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS))
     # Running sums inside a block, plus the sums of the blocks before it.
-    inside = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    blocks = turns.groupBy("conv_id", "block").agg(F.sum("tokens").alias("n"), F.min(F.when(F.col("role") == "system", F.struct("turn", "text", "tokens"))).alias("system"))
-    over = Window.partitionBy("conv_id")
-    blocks = blocks.select(F.col("conv_id").alias("c"), F.col("block").alias("b"), (F.sum("n").over(over.orderBy("block")) - F.col("n")).alias("before"), F.min("system").over(over).alias("system"))
-    placed = (turns.withColumn("upto", F.sum("tokens").over(inside)).withColumn("place", F.row_number().over(inside))
-              .join(blocks, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("block") == F.col("b")))
-              .withColumn("begin", F.col("before") + F.col("upto") - F.col("tokens"))
-              .withColumn("room", F.greatest(F.lit(1), F.lit(budget) - F.coalesce("system.tokens", F.lit(0))))
-              .withColumn("window", F.floor(F.col("begin") / F.greatest(F.lit(1), F.floor(F.col("room") / 2)))))
-    spans = placed.groupBy("conv_id", "window").agg(F.min("begin").alias("begin"), F.sum("tokens").alias("n"), F.first("room").alias("room"))
-    after = Window.partitionBy("conv_id").orderBy("window")
-    spans = spans.select(F.col("conv_id").alias("sc"), F.col("window").alias("sw"), F.lead("window").over(after).alias("next"),
-                         (F.lead("begin").over(after) - F.least(F.lit(history), F.lead("room").over(after) - F.lead("n").over(after))).alias("history_from"))
+    inside = Window.partitionBy("conv", "block").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    blocks = turns.groupBy("conv", "block").agg(F.sum("tokens").alias("n"), F.min(F.when(F.col("role") == "system", F.struct("turn", "text", "tokens"))).alias("system"))
+    over = Window.partitionBy("conv")
+    blocks = blocks.select("conv", "block", (F.sum("n").over(over.orderBy("block")) - F.col("n")).alias("before"), F.min("system").over(over).alias("system"))
     is_system = (F.col("role") == "system") & (F.col("turn") == F.col("system.turn")) & (F.col("text") == F.col("system.text"))
+    # The system turn's text stays behind here, or every turn would carry it along.
+    placed = (turns.withColumn("upto", F.sum("tokens").over(inside)).withColumn("place", F.row_number().over(inside)).join(blocks, ["conv", "block"])
+              .withColumn("begin", F.col("before") + F.col("upto") - F.col("tokens")).withColumn("own", F.coalesce(is_system, F.lit(False)))
+              .withColumn("room", F.greatest(F.lit(1), F.lit(budget) - F.coalesce("system.tokens", F.lit(0))))
+              .withColumn("window", F.floor(F.col("begin") / F.greatest(F.lit(1), F.floor(F.col("room") / 2))))
+              .select("conv", "window", "block", "place", "role", "text", "tokens", "begin", "room", "own"))
+    spans = placed.groupBy("conv", "window").agg(F.min("begin").alias("begin"), F.sum("tokens").alias("n"), F.first("room").alias("room"), F.max("own").alias("own"))
+    after = Window.partitionBy("conv").orderBy("window")
+    following = spans.select("conv", "window", F.lead("window").over(after).alias("next"),
+                             (F.lead("begin").over(after) - F.least(F.lit(history), F.lead("room").over(after) - F.lead("n").over(after))).alias("history_from"))
     # Each turn is new in its own window; the last ones return as history of the next.
-    again = F.col("next").isNotNull() & (F.col("begin") >= F.col("history_from")) & ~F.coalesce(is_system, F.lit(False))
+    again = F.col("next").isNotNull() & (F.col("begin") >= F.col("history_from")) & ~F.col("own")
     copies = F.filter(F.array(F.struct(F.col("window").alias("window"), F.lit(2).alias("part")), F.when(again, F.struct(F.col("next").alias("window"), F.lit(1).alias("part")))), lambda x: x.isNotNull())
-    shown = placed.join(spans, F.col("conv_id").eqNullSafe(F.col("sc")) & (F.col("window") == F.col("sw"))).select("conv_id", F.explode(copies).alias("copy"), "turn", "block", "place", "role", "text", "tokens")
-    shown = shown.select("conv_id", "copy.window", "copy.part", "block", "place", "role", "text", "tokens")
+    shown = placed.join(following, ["conv", "window"]).select("conv", F.explode(copies).alias("copy"), "block", "place", "role", "text", "tokens")
+    shown = shown.select("conv", "copy.window", "copy.part", "block", "place", "role", "text", "tokens")
     # The system turn opens every window but the one that it's new in.
-    opened = placed.select("conv_id", "window", "system", is_system.alias("own")).groupBy("conv_id", "window").agg(F.first("system").alias("system"), F.max(F.coalesce("own", F.lit(False))).alias("own"))
-    system = opened.where("system IS NOT NULL AND NOT own").select(
-        "conv_id", "window", F.lit(0).alias("part"), F.lit(0).cast("long").alias("block"), F.lit(0).alias("place"), F.lit("system").alias("role"), "system.text", "system.tokens")
+    systems = blocks.where("system IS NOT NULL").groupBy("conv").agg(F.first("system").alias("system"))
+    system = spans.where("NOT own").select("conv", "window").join(systems, "conv").select(
+        "conv", "window", F.lit(0).alias("part"), F.lit(0).cast("long").alias("block"), F.lit(0).alias("place"), F.lit("system").alias("role"), "system.text", "system.tokens")
     head = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
     rows = shown.union(system).withColumn("head", F.length(head)).withColumn("piece", F.concat(head, escape(F.col("text")), F.lit(TURN_END)))
-    upto = F.sum(F.length("piece")).over(Window.partitionBy("conv_id", "window").orderBy("part", "block", "place").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    upto = F.sum(F.length("piece")).over(Window.partitionBy("conv", "window").orderBy("part", "block", "place").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = rows.withColumn("end", upto - len(TURN_END)).withColumn("start", upto - F.length("piece") + F.col("head"))
     learned = (F.col("part") == 2) & (F.col("role") == "assistant")
-    return rows.groupBy("conv_id", "window").agg(
+    return rows.groupBy("conv", "window").agg(
         F.sort_array(F.collect_list(F.struct("part", "block", "place", "piece"))).alias("pieces"),
         F.sort_array(F.collect_list(F.when(learned, F.struct("start", "end")))).alias("loss"),
         F.sum((F.col("part") < 2).cast("int")).alias("repeated"), F.sum("tokens").alias("n_tokens"),
-    ).select("conv_id", "window", F.array_join("pieces.piece", "").alias("text"), "loss", "repeated", "n_tokens")
+    ).select("conv.conv_id", "window", F.array_join("pieces.piece", "").alias("text"), "loss", "repeated", "n_tokens")
 
 
 def read_turns(windows: DataFrame) -> DataFrame:
