@@ -89,3 +89,30 @@ def test_linked_pairs_cross_sides_only():
     same = np.arange(50, dtype=np.uint64)
     assert ngram_join.linked_pairs([same, same.copy()], np.array([0, 0]), Fraction(9, 10)) == []
     assert len(ngram_join.linked_pairs([same, same.copy()], np.array([0, 1]), Fraction(9, 10))) == 1
+
+
+def first_join(df):
+    """The last join of a query, which comes first in its plan."""
+    return re.search(r"\w+Join", df._jdf.queryExecution().executedPlan().toString())[0]
+
+
+def test_texts_are_not_shuffled_to_meet_few_tiles(spark, monkeypatch):
+    joins = []
+    compared = ngram_join._tile_links
+
+    def noted(tiled, *settings):
+        joins.append(first_join(tiled))
+        return compared(tiled, *settings)
+
+    monkeypatch.setattr(ngram_join, "_tile_links", noted)
+    ngram_join.similar_groups(spark.createDataFrame(made_up_documents(5), "doc_id long, text string"))
+    assert joins == ["BroadcastHashJoin"]
+
+
+@pytest.mark.parametrize("limit", [0, 1_000_000])
+def test_one_document_of_each_group_stays_whatever_the_join(spark, monkeypatch, limit):
+    monkeypatch.setattr(ngram_join, "BROADCAST_ROWS", limit)
+    rows = made_up_documents(5)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = brute_groups(rows, 5, Fraction(4, 5))
+    assert sorted(r.doc_id for r in ngram_join.without_near_copies(docs).collect()) == sorted(k for k, (_, first) in groups.items() if k == first)
