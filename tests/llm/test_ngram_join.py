@@ -116,3 +116,8 @@ def test_one_document_of_each_group_stays_whatever_the_join(spark, monkeypatch,
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     groups = brute_groups(rows, 5, Fraction(4, 5))
     assert sorted(r.doc_id for r in ngram_join.without_near_copies(docs).collect()) == sorted(k for k, (_, first) in groups.items() if k == first)
+
+
+def test_texts_are_not_shuffled_to_drop_few(spark):
+    docs = spark.createDataFrame(made_up_documents(5), "doc_id long, text string")
+    assert first_join(ngram_join.without_near_copies(docs)) == "BroadcastHashJoin"
