@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from tripworks.plans import audits
 from tripworks.runs import reports
+from tripworks.sources.tables import trip_records
 
 
 def _plan(df) -> str:
@@ -50,3 +52,8 @@ def test_no_job_plans_a_cross_join_or_python(spark, small):
         plan = _plan(jobs[name](spark, small))
         for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
             assert node not in plan, (name, node)
+
+
+def test_column_profile_counts_values_in_narrow_rows(spark, small):
+    # Distinct counts of all columns at once would repeat every row with all its columns.
+    assert "Expand" not in _plan(audits.raw_column_profile(trip_records(spark, small)))

@@ -57,16 +57,23 @@ def accepted_trips(raw: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> D
 
 def raw_column_profile(raw: DataFrame) -> DataFrame:
     """Per file and raw column: rows, NULLs and distinct non-NULL values (NaN is one value)."""
-    aggs = [_trips().alias("rows")]
-    for c in RAW_COLUMNS:
-        aggs += [F.count(F.when(F.col(c).isNull(), 1)).alias(f"n_{c}"), F.count_distinct(F.col(c)).alias(f"d_{c}")]
-    wide = raw.groupBy("source_file").agg(*aggs)
-    rows = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"n_{c}").alias("nulls"), F.col(f"d_{c}").alias("distinct_values"))
-        for c in RAW_COLUMNS
-    ])).alias("p")
-    return wide.select("source_file", "rows", rows).select(
-        "source_file", "p.column_name", "rows", "p.nulls", "p.distinct_values")
+    # Every value is counted in a narrow row: its column's place and the value in the field of its kind.
+    kinds = {"text": "string", "real": "double", "whole": "long"}
+    types = dict(raw.dtypes)
+
+    def value(place: int, c: str) -> F.Column:
+        kind = {"string": "text", "float": "real", "double": "real"}.get(types[c], "whole")
+        return F.struct(F.lit(place).alias("place"), *[
+            (F.col(c) if k == kind else F.lit(None)).cast(t).alias(k) for k, t in kinds.items()])
+
+    values = raw.select("source_file", F.explode(F.array(*[value(i, c) for i, c in enumerate(RAW_COLUMNS)])).alias("v"))
+    counts = values.select("source_file", "v.*").groupBy("source_file", "place", *kinds).agg(_trips().alias("n"))
+    known = F.col("text").isNotNull() | F.col("real").isNotNull() | F.col("whole").isNotNull()
+    return counts.groupBy("source_file", "place").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("nulls"),
+        F.count(F.when(known, 1)).alias("distinct_values"),
+    ).select("source_file", F.array(*map(F.lit, RAW_COLUMNS))[F.col("place")].alias("column_name"), "rows", "nulls", "distinct_values")
 
 
 def late_trip_records(raw: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
