@@ -57,3 +57,7 @@ def test_no_job_plans_a_cross_join_or_python(spark, small):
 def test_column_profile_counts_values_in_narrow_rows(spark, small):
     # Distinct counts of all columns at once would repeat every row with all its columns.
     assert "Expand" not in _plan(audits.raw_column_profile(trip_records(spark, small)))
+
+
+def test_only_rows_with_a_repeated_hash_are_grouped(spark, small):
+    assert "LeftSemi" in _plan(audits.duplicate_trip_records(trip_records(spark, small)))

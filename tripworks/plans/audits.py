@@ -26,6 +26,7 @@ from tripworks.operators.validation import (
     with_source_year,
 )
 from tripworks.schema import MONEY_COLUMNS, RAW_COLUMNS, TRIP_RECORD_COLUMNS
+from tripworks.session import checkpoint_root
 
 
 def _trips() -> F.Column:
@@ -95,15 +96,23 @@ def duplicate_trip_records(raw: DataFrame) -> DataFrame:
     """Per file: groups of exactly repeated rows, rows beyond the first of each, and their total.
 
     Grouping on all columns treats NULL as equal to NULL and NaN as equal to NaN.
+    Only rows whose hash occurs again are grouped, so the others take no more
+    memory than their hashes.
     """
-    groups = raw.groupBy(*TRIP_RECORD_COLUMNS).agg(_trips().alias("copies"))
+    checkpoint_root(raw.sparkSession)
+    hashed = raw.withColumn("hash", F.xxhash64(*TRIP_RECORD_COLUMNS))
+    again = hashed.groupBy("hash").agg(_trips().alias("n")).where("n > 1").select("hash").checkpoint()
+    alike = hashed.join(broadcast_if_small(again, DEFAULT_CONFIG.broadcast_row_limit), "hash", "left_semi")
+    groups = alike.groupBy(*TRIP_RECORD_COLUMNS).agg(_trips().alias("copies"))
     repeated = F.col("copies") > 1
-    per_file = groups.groupBy("source_file").agg(
-        F.count(F.when(repeated, 1)).alias("groups"),
-        F.coalesce(F.sum(F.when(repeated, F.col("copies") - 1)), F.lit(0)).cast("long").alias("extra_rows"),
-        F.sum(F.when(repeated, (F.col("copies") - 1) * F.col("total_amount").cast("double"))).alias("extra_total"),
+    per_file = groups.where(repeated).groupBy("source_file").agg(
+        _trips().alias("groups"),
+        F.sum(F.col("copies") - 1).alias("extra_rows"),
+        F.sum((F.col("copies") - 1) * F.col("total_amount").cast("double")).alias("extra_total"),
     )
-    return per_file
+    files = raw.select("source_file").distinct().alias("f")
+    return files.join(per_file.alias("p"), F.col("f.source_file").eqNullSafe(F.col("p.source_file")), "left").select(
+        "f.source_file", F.coalesce("groups", F.lit(0)).alias("groups"), F.coalesce("extra_rows", F.lit(0)).alias("extra_rows"), "extra_total")
 
 
 def total_amount_mismatch(raw: DataFrame, tolerance: float = 0.011) -> DataFrame:
