@@ -7,6 +7,7 @@ import shutil
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pyarrow.compute as pc
+from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.plans.cleaning import clean_trips
@@ -144,3 +145,12 @@ def test_daily_revenue_survives_restarts(spark, small, tmp_path, bag):
         F.to_date("tpep_pickup_datetime").alias("pickup_date")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum(F.col("total_amount").cast("double")).alias("gross"))
     assert bag(got.collect()) == bag(expected.collect())
+
+
+def test_quarantine_stream_keeps_no_copy_of_a_batch(spark, small, tmp_path, monkeypatch):
+    kept = []
+    persist = DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    stream = trip_record_stream(spark, table_path(small, "trip_record[s]"))
+    jobs.route_trips(stream, str(tmp_path / "valid"), str(tmp_path / "q"), str(tmp_path / "ck")).awaitTermination()
+    assert not kept

@@ -53,7 +53,8 @@ def route_trips(stream: DataFrame, valid_sink: str, quarantine_sink: str, checkp
 
     def route(batch: DataFrame, batch_id: int) -> None:
         flagged = with_source_year(batch).withColumn("reason", reject_reason(config)).select(
-            *TRIP_RECORD_COLUMNS, "reason").persist()
+            *TRIP_RECORD_COLUMNS, "reason")
+        # Each write reads the batch again: that takes less than keeping a copy of it in memory.
         write_batch(flagged.where(F.col("reason").isNull()).drop("reason"), valid_sink, batch_id)
         write_batch(flagged.where(F.col("reason").isNotNull()), quarantine_sink, batch_id)
         flagged.unpersist()
