@@ -57,7 +57,6 @@ def route_trips(stream: DataFrame, valid_sink: str, quarantine_sink: str, checkp
         # Each write reads the batch again: that takes less than keeping a copy of it in memory.
         write_batch(flagged.where(F.col("reason").isNull()).drop("reason"), valid_sink, batch_id)
         write_batch(flagged.where(F.col("reason").isNotNull()), quarantine_sink, batch_id)
-        flagged.unpersist()
 
     writer = stream.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
     if once:
