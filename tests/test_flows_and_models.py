@@ -83,3 +83,12 @@ def test_clusters_assign_each_zone_once(spark, small):
     ids = [r["pu_location_id"] for r in out]
     assert len(ids) == len(set(ids))
     assert all(0 <= r["cluster"] < 4 for r in out)
+
+
+def test_many_training_rows_are_dealt_over_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(models, "TASK_TRIPS", 100)
+    rows = spark.range(0, 1000, 1, 2)
+    dealt = models.checkpoint_for_training(rows)
+    assert dealt.rdd.getNumPartitions() == 10
+    assert sorted(r.id for r in dealt.collect()) == list(range(1000))
+    assert models.checkpoint_for_training(rows.where("id < 150")).rdd.getNumPartitions() == 2
