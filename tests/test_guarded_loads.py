@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tripworks.operators import outliers
+from tripworks.plans import cleaning, guarded
 from tripworks.plans.guarded import checked_publish, read_load_log
 from tripworks.plans.ingest import sync_landing_area
 from tripworks.schema import LEDGER_SCHEMA
@@ -71,3 +73,13 @@ def test_refused_load_leaves_the_year(spark, tmp_path):
     assert [r.reason is None for r in found] == [r.accepted for r in found]
     checked_publish(raw.where(F.lit(False)), zones, root, log)
     assert read_load_log(spark, log).count() == 6
+
+
+def test_a_load_computes_its_bounds_once(spark, tmp_path, monkeypatch):
+    found = []
+    for module in (cleaning, guarded):
+        monkeypatch.setattr(module, "trim_bounds", lambda *rows: found.append(1) or outliers.trim_bounds(*rows), raising=False)
+    zones = zone_lookup(zones_frame(spark, [("132", "Port", "Airport", "Airports")]))
+    checked_publish(trips_frame(spark, year_rows("2022_a.csv", 3)), zones, f"{tmp_path}/trips", f"{tmp_path}/log")
+    assert years(spark, f"{tmp_path}/trips") == {2022: 3}
+    assert len(found) == 1

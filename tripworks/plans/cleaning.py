@@ -23,10 +23,15 @@ from tripworks.operators.outliers import filter_outliers, trim_bounds
 from tripworks.operators.validation import valid_trips
 
 
-def trimmed_trips(raw: DataFrame, exact: bool = False, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Valid rows inside their year's bounds, before labels and the zone lookup."""
+def trimmed_trips(
+    raw: DataFrame, exact: bool = False, config: CleaningConfig = DEFAULT_CONFIG, bounds: DataFrame | None = None
+) -> DataFrame:
+    """Valid rows inside their year's bounds, before labels and the zone lookup.
+
+    ``bounds`` are the rows' :func:`trim_bounds`, if they are known already.
+    """
     valid = valid_trips(raw, config)
-    kept = filter_outliers(valid, trim_bounds(valid, exact, config))
+    kept = filter_outliers(valid, trim_bounds(valid, exact, config) if bounds is None else bounds)
     if config.drop_same_zone:
         kept = filter_same_zone(kept)
     if config.require_positive_fare:
@@ -35,14 +40,16 @@ def trimmed_trips(raw: DataFrame, exact: bool = False, config: CleaningConfig =
 
 
 def clean_trips(
-    raw: DataFrame, zones: DataFrame, exact: bool = False, config: CleaningConfig = DEFAULT_CONFIG
+    raw: DataFrame, zones: DataFrame, exact: bool = False, config: CleaningConfig = DEFAULT_CONFIG,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """The whole cleaning job over raw trip rows with a ``source_file`` column.
 
     ``zones`` is a zone lookup as :func:`tripworks.sources.zones.zone_lookup`
     returns it.  ``exact`` selects exact percentiles; by default they are
-    approximate with a bounded rank error.
+    approximate with a bounded rank error.  ``bounds`` are as in
+    :func:`trimmed_trips`.
     """
-    kept = trimmed_trips(raw, exact, config)
+    kept = trimmed_trips(raw, exact, config, bounds)
     labelled = normalize_store_flag(with_payment_name(kept))
     return select_clean_columns(join_pickup_zone(labelled, zones, config))
