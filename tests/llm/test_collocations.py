@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tripworks.llm.collocations import _Tally, mine_collocations
+from tripworks.llm.collocations import _partial_counts, _Tally, mine_collocations
 
 
 def plain_collocations(rows, threshold, longest, top):
@@ -58,5 +58,13 @@ def test_tally_sums_up_repeated_phrases():
     assert len(rows) == len(wanted) and {int(r["phrase"]): r["n"] for r in rows} == wanted
 
 
+def test_more_parts_hand_on_no_more_phrases(spark):
+    docs = spark.range(400).selectExpr("'en' AS lang", "'new york city taxi' AS text").repartition(100)
+    reached = spark.sparkContext.broadcast(np.zeros(64, np.uint8))
+    found = _partial_counts(docs, reached, 5, 64).groupBy("phrase").agg({"n": "sum", "*": "count"}).collect()
+    assert len(found) == 11 and {row["sum(n)"] for row in found} == {400, 1600}
+    assert max(row["count(1)"] for row in found) <= spark.sparkContext.defaultParallelism
+
+
 def test_empty_table(spark):
     assert mine_collocations(spark.createDataFrame([], "lang string, text string"), cells=64).count() == 0

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from tripworks.llm.text_arrays import span_hashes, text_slices, word_spans
@@ -173,30 +173,12 @@ class _Tally:
             begin += len(names)
 
 
-def phrase_counts(docs: DataFrame, threshold: int = 100, longest: int = 5, shards: int = 4, cells: int = 1 << 25) -> DataFrame:
-    """(lang, phrase, n) of all phrases of 1 to `longest` words that occur `threshold` times or more in a language.
-
-    The empty phrase stands for all words of the language.  docs has lang (null counts as `und`) and text; other columns are
-    ignored, and null or empty texts and an empty table add nothing.  A-Z count as lower case.  Words end at spaces and
-    tabs, and no phrase reaches over . , ; : ! ? or a line's end.
+def _partial_counts(texts: DataFrame, known: Broadcast, longest: int, cells: int) -> DataFrame:
+    """(lang, phrase, n) of the phrases whose cells have reached the threshold, still to be summed up.
 
-    Every Python worker holds one byte for each cell, and so do the driver and the tasks that count.  With fewer
-    cells than a twentieth of all words, few phrases can be told apart early and the last scan counts most of
-    them; the result stays the same.
+    Every task hands on each phrase once, or again after `HELD` others.  There are as many tasks as cores, however many parts the texts have,
+    so these rows grow with the phrases only and not also with the parts.
     """
-    folder = run_folder(docs.sparkSession, "phrases")
-    texts = docs.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), "text").where("text IS NOT NULL")
-
-    def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId()
-        for batch in batches:
-            for words, *_ in _words(batch):
-                yield pa.RecordBatch.from_arrays([pa.array([words.tobytes()]), pa.array([number % shards], pa.int32())], ["words", "shard"])
-                number += 1
-
-    texts.mapInArrow(stage, "words binary, shard int").write.partitionBy("shard").parquet(f"{folder}/words")
-    known = docs.sparkSession.sparkContext.broadcast(_frequent_cells(f"{folder}/words", docs, threshold, longest, shards, cells))
-
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, tally, totals = known.value, _Tally(), Counter()
         for batch in batches:
@@ -218,7 +200,33 @@ def phrase_counts(docs: DataFrame, threshold: int = 100, longest: int = 5, shard
         yield from tally.batches()
         yield pa.RecordBatch.from_arrays([pa.array(totals, pa.string()), pa.array([""] * len(totals), pa.string()), pa.array(totals.values(), pa.int64())], ["lang", "phrase", "n"])
 
-    counted = texts.mapInArrow(exact, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    return texts.coalesce(texts.sparkSession.sparkContext.defaultParallelism).mapInArrow(exact, "lang string, phrase string, n long")
+
+
+def phrase_counts(docs: DataFrame, threshold: int = 100, longest: int = 5, shards: int = 4, cells: int = 1 << 25) -> DataFrame:
+    """(lang, phrase, n) of all phrases of 1 to `longest` words that occur `threshold` times or more in a language.
+
+    The empty phrase stands for all words of the language.  docs has lang (null counts as `und`) and text; other columns are
+    ignored, and null or empty texts and an empty table add nothing.  A-Z count as lower case.  Words end at spaces and
+    tabs, and no phrase reaches over . , ; : ! ? or a line's end.
+
+    Every Python worker holds one byte for each cell, and so do the driver and the tasks that count.  With fewer
+    cells than a twentieth of all words, few phrases can be told apart early and the last scan counts most of
+    them; the result stays the same.
+    """
+    folder = run_folder(docs.sparkSession, "phrases")
+    texts = docs.select(F.coalesce(F.col("lang"), F.lit("und")).alias("lang"), "text").where("text IS NOT NULL")
+
+    def stage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId()
+        for batch in batches:
+            for words, *_ in _words(batch):
+                yield pa.RecordBatch.from_arrays([pa.array([words.tobytes()]), pa.array([number % shards], pa.int32())], ["words", "shard"])
+                number += 1
+
+    texts.mapInArrow(stage, "words binary, shard int").write.partitionBy("shard").parquet(f"{folder}/words")
+    known = docs.sparkSession.sparkContext.broadcast(_frequent_cells(f"{folder}/words", docs, threshold, longest, shards, cells))
+    counted = _partial_counts(texts, known, longest, cells).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     counted.where((F.col("n") >= threshold) | (F.col("phrase") == "")).write.parquet(f"{folder}/counts")
     known.destroy()
     return docs.sparkSession.read.schema("lang string, phrase string, n long").parquet(f"{folder}/counts")
