@@ -60,6 +60,16 @@ def test_trip_files_arriving_in_parts_are_cleaned_as_a_whole(spark, small, tmp_p
     assert bag(read_published(spark, root).collect()) == bag(expected.collect())
 
 
+def test_arriving_rows_are_written_without_a_sort(spark, small, tmp_path):
+    ck = str(tmp_path / "ck")
+    jobs.publish_trip_files(trip_record_stream(spark, table_path(small, "trip_record[s]")), taxi_zones(spark, small), str(tmp_path / "trips"), ck).awaitTermination()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
+    writes = [plan for plan in plans if f"Arguments: file:{ck}/arrived/" in plan]
+    assert len(writes) == 1 and "Sort" not in writes[0]
+
+
 def test_a_later_file_of_a_year_replaces_the_earlier_one(spark, small, tmp_path, bag):
     landing = tmp_path / "landing"
     landing.mkdir()

@@ -15,6 +15,9 @@ from tripworks.sources.published import publish_trips
 from tripworks.sources.tables import read_folder
 from tripworks.streaming.sinks import batch_log_writer, write_batch
 
+# Files that a task of the publishing stream keeps open at once; rows of further ones are sorted before they are written.
+OPEN_FILES = 16
+
 
 def daily_revenue(stream: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
     """Valid trips and gross charge per pickup date, as a running aggregate.
@@ -78,13 +81,16 @@ def publish_trip_files(stream: DataFrame, zones: DataFrame, root: str, checkpoin
     arrived = f"{checkpoint}/arrived"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # Open files let a task write rows as they come.  It would otherwise sort all of them in memory first.
+        # The setting stays within the stream, whose batches have a session of their own.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)
         write_batch(batch, arrived, batch_id, "source_file")
         rows = read_folder(batch.sparkSession, arrived, StructType([*TRIP_RECORD_SCHEMA.fields]).add("batch_id", "long"))
         added = with_source_year(rows.where(F.col("batch_id") == batch_id).select("source_file").distinct())
-        latest = added.groupBy("year").agg(F.max("source_file").alias("name")).collect()  # one row per file year
+        latest = {r["year"]: r["source_file"] for r in sorted(added.collect())}  # one row per trip file
         if latest:
-            whole = rows.select(*TRIP_RECORD_COLUMNS).where(F.col("source_file").isin([r["name"] for r in latest]))
-            publish_trips(clean_trips(whole, zones, exact, config), root, [r["year"] for r in latest])
+            whole = rows.select(*TRIP_RECORD_COLUMNS).where(F.col("source_file").isin(list(latest.values())))
+            publish_trips(clean_trips(whole, zones, exact, config), root, latest)
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     if once:
