@@ -6,13 +6,16 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tripworks.config import DEFAULT_CONFIG, STRICT_CONFIG
 from tripworks.operators import outliers
+from tripworks.operators.validation import valid_trips, with_source_year
 from tripworks.plans import cleaning, guarded
 from tripworks.plans.guarded import checked_publish, read_load_log
 from tripworks.plans.ingest import sync_landing_area
 from tripworks.schema import LEDGER_SCHEMA
 from tripworks.sources.ledger import FileLedger
 from tripworks.sources.published import read_published
+from tripworks.sources.tables import trip_records
 from tripworks.sources.zones import zone_lookup
 from rows import trip, trips_frame, zones_frame
 
@@ -83,3 +86,27 @@ def test_a_load_computes_its_bounds_once(spark, tmp_path, monkeypatch):
     checked_publish(trips_frame(spark, year_rows("2022_a.csv", 3)), zones, f"{tmp_path}/trips", f"{tmp_path}/log")
     assert years(spark, f"{tmp_path}/trips") == {2022: 3}
     assert len(found) == 1
+
+
+def test_kept_rows_are_counted_in_one_read_of_the_load(spark, small, odd):
+    for folder in (small, odd):
+        raw = trip_records(spark, folder)
+        for config in (DEFAULT_CONFIG, STRICT_CONFIG):
+            bounds = outliers.trim_bounds(valid_trips(raw, config), True, config).localCheckpoint()
+            counts = cleaning.count_trimmed_trips(raw, bounds, config)
+            assert counts._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+            rows = dict(with_source_year(raw).groupBy("year").count().collect())
+            kept = dict(cleaning.trimmed_trips(raw, True, config, bounds).groupBy("year").count().collect())
+            assert {r.year: (r.raw_rows, r.kept) for r in counts.collect()} == {year: (n, kept.get(year, 0)) for year, n in rows.items()}
+
+
+def test_a_load_reads_back_only_its_own_years(spark, tmp_path):
+    zones = zone_lookup(zones_frame(spark, [("132", "Port", "Airport", "Airports")]))
+    root, log = f"{tmp_path}/trips", f"{tmp_path}/log"
+    checked_publish(trips_frame(spark, year_rows("2022_a.csv", 3) + year_rows("2023_a.csv", 4)), zones, root, log)
+    # Rows of another year that cannot be read do not matter to the next load.
+    folder = next((tmp_path / "trips" / "year=2022").iterdir())
+    for part in folder.glob("part-*"):
+        part.write_bytes(b"not a Parquet file")
+    checked_publish(trips_frame(spark, year_rows("2023_a.csv", 5)), zones, root, log)
+    assert [r.published for r in read_load_log(spark, log).where("year = 2023").orderBy("attempt").collect()] == [4, 5]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.config import DEFAULT_CONFIG, CleaningConfig
@@ -38,14 +38,23 @@ def join_pickup_zone(df: DataFrame, zones: DataFrame, config: CleaningConfig = D
     return df.join(broadcast_if_small(lookup, config.broadcast_row_limit), "pu_location_id", "left")
 
 
+def ends_elsewhere() -> Column:
+    """Drop-off outside the pickup zone; a NULL id on either side passes."""
+    return F.coalesce(F.col("pu_location_id") != F.col("do_location_id"), F.lit(True))
+
+
+def has_positive_fare() -> Column:
+    return F.coalesce(F.col("fare_amount") > 0, F.lit(False))
+
+
 def filter_same_zone(df: DataFrame) -> DataFrame:
     """Drops trips that end in their pickup zone; a NULL id on either side keeps the row."""
-    return df.where(F.coalesce(F.col("pu_location_id") != F.col("do_location_id"), F.lit(True)))
+    return df.where(ends_elsewhere())
 
 
 def filter_positive_fare(df: DataFrame) -> DataFrame:
     """Keeps trips with a positive fare; NULL drops."""
-    return df.where(F.coalesce(F.col("fare_amount") > 0, F.lit(False)))
+    return df.where(has_positive_fare())
 
 
 def select_clean_columns(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripworks.config import DEFAULT_CONFIG, CleaningConfig
@@ -78,6 +78,16 @@ def trim_bounds(valid: DataFrame, exact: bool = True, config: CleaningConfig = D
     )
 
 
+def inside_bounds(distance: str = "trip_distance", total: str = "total_amount") -> Column:
+    """The test of :func:`filter_outliers` on rows that carry their year's bounds; NULL fails."""
+    d_lo = F.coalesce(F.col("distance_lo"), F.lit(0.0))
+    d_hi = F.coalesce(F.col("distance_hi"), F.lit(float("inf")))
+    t_lo = F.greatest(F.coalesce(F.col("total_lo"), F.lit(0.0)), F.coalesce(F.col("min_fare"), F.lit(0.0)))
+    t_hi = F.coalesce(F.col("total_hi"), F.lit(float("inf")))
+    inside = F.col(distance).cast("double").between(d_lo, d_hi) & F.col(total).cast("double").between(t_lo, t_hi)
+    return F.coalesce(inside, F.lit(False))
+
+
 def filter_outliers(valid: DataFrame, bounds: DataFrame) -> DataFrame:
     """Keeps distance in [lo, hi] and total in [max(lo, floor), hi], inclusive.
 

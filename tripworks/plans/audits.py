@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripworks.config import DEFAULT_CONFIG, CleaningConfig
 from tripworks.functions.columns import file_year, parse_trip_time, trip_seconds
 from tripworks.operators.enrich import broadcast_if_small
-from tripworks.operators.outliers import trim_bounds
+from tripworks.operators.outliers import inside_bounds, trim_bounds
 from tripworks.operators.validation import (
     DROPOFF,
     PICKUP,
@@ -180,11 +180,7 @@ def row_outcomes(
     b = F.broadcast(bounds)  # one row per file year
     joined = t.join(b, "year", "left").join(broadcast_if_small(copies, config.broadcast_row_limit),
                                             "pu_location_id", "left")
-    d_lo = F.coalesce(F.col("distance_lo"), F.lit(0.0))
-    d_hi = F.coalesce(F.col("distance_hi"), F.lit(float("inf")))
-    t_lo = F.greatest(F.coalesce(F.col("total_lo"), F.lit(0.0)), F.coalesce(F.col("min_fare"), F.lit(0.0)))
-    t_hi = F.coalesce(F.col("total_hi"), F.lit(float("inf")))
-    kept = F.col("valid") & F.coalesce(F.col("d").between(d_lo, d_hi) & F.col("t").between(t_lo, t_hi), F.lit(False))
+    kept = F.col("valid") & inside_bounds("d", "t")
     return joined.select(
         "year", "vendor_id", "in_year", "valid", kept.alias("kept"),
         F.coalesce(F.col("copies"), F.lit(1)).alias("copies"),

@@ -9,18 +9,21 @@ bounds and the broadcast zone lookup without a shuffle of the trips.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tripworks.config import DEFAULT_CONFIG, CleaningConfig
 from tripworks.operators.enrich import (
+    ends_elsewhere,
     filter_positive_fare,
     filter_same_zone,
+    has_positive_fare,
     join_pickup_zone,
     normalize_store_flag,
     select_clean_columns,
     with_payment_name,
 )
-from tripworks.operators.outliers import filter_outliers, trim_bounds
-from tripworks.operators.validation import valid_trips
+from tripworks.operators.outliers import filter_outliers, inside_bounds, trim_bounds
+from tripworks.operators.validation import has_valid_measures, in_file_year, prepare_trips, valid_trips
 
 
 def trimmed_trips(
@@ -39,6 +42,17 @@ def trimmed_trips(
     return kept
 
 
+def count_trimmed_trips(raw: DataFrame, bounds: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``year, raw_rows, kept`` of each file year: all its rows and those of :func:`trimmed_trips`, from one read."""
+    keep = in_file_year() & has_valid_measures() & inside_bounds()
+    if config.drop_same_zone:
+        keep &= ends_elsewhere()
+    if config.require_positive_fare:
+        keep &= has_positive_fare()
+    rows = prepare_trips(raw, config).join(F.broadcast(bounds), "year", "left")  # one row per file year
+    return rows.groupBy("year").agg(F.count(F.lit(1)).alias("raw_rows"), F.count(F.when(keep, 1)).alias("kept"))
+
+
 def clean_trips(
     raw: DataFrame, zones: DataFrame, exact: bool = False, config: CleaningConfig = DEFAULT_CONFIG,
     bounds: DataFrame | None = None,

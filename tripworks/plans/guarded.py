@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tripworks.config import DEFAULT_CONFIG, CleaningConfig
 from tripworks.operators.outliers import trim_bounds
 from tripworks.operators.validation import valid_trips, with_source_year
-from tripworks.plans.cleaning import clean_trips, trimmed_trips
+from tripworks.plans.cleaning import clean_trips, count_trimmed_trips
 from tripworks.session import checkpoint_root
 from tripworks.sources.published import publish_trips, read_published
 from tripworks.sources.tables import read_folder
@@ -53,9 +53,8 @@ def checked_publish(raw: DataFrame, zones: DataFrame, root: str, log: str, exact
     checkpoint_root(spark)
     # One row per year, for the check and for the cleaning.
     bounds = trim_bounds(valid_trips(raw, config), exact, config).checkpoint()
-    kept = trimmed_trips(raw, exact, config, bounds).groupBy("year").agg(F.count(F.lit(1)).alias("kept"))
-    share = F.lit(100.0) * F.coalesce(F.col("kept"), F.lit(0)) / F.col("raw_rows")
-    loads = with_source_year(raw).groupBy("year").agg(F.count(F.lit(1)).alias("raw_rows")).join(kept, "year", "left").join(before, "year", "left").select(
+    share = F.lit(100.0) * F.col("kept") / F.col("raw_rows")
+    loads = count_trimmed_trips(raw, bounds, config).join(before, "year", "left").select(
         "year", (F.coalesce("attempt", F.lit(0)) + 1).alias("attempt"), "raw_rows", share.alias("kept_pct"), "last_pct").collect()  # one row per year
     reasons = {}
     for load in loads:
@@ -66,7 +65,8 @@ def checked_publish(raw: DataFrame, zones: DataFrame, root: str, log: str, exact
     accepted = [load["year"] for load in loads if load["year"] not in reasons]
     if accepted:
         publish_trips(clean_trips(with_source_year(raw).where(F.col("year").isin(accepted)).drop("year"), zones, exact, config, bounds), root, accepted)
-    published = {r["year"]: r["count"] for r in read_published(spark, root).groupBy("year").count().collect()}
+    loaded = F.col("year").isin([load["year"] for load in loads])
+    published = {r["year"]: r["count"] for r in read_published(spark, root).where(loaded).groupBy("year").count().collect()}
     rows = [(x["year"], x["attempt"], x["raw_rows"], x["kept_pct"], x["year"] in accepted, reasons.get(x["year"]), published.get(x["year"], 0)) for x in loads]
     if rows:
         spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log)
