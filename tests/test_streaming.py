@@ -7,6 +7,8 @@ import shutil
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pyarrow.compute as pc
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.classic.dataframe import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +16,14 @@ from tripworks.plans.cleaning import clean_trips
 from tripworks.plans.audits import accepted_trips, quarantined_trips
 from tripworks.sources.published import read_published
 from tripworks.sources.tables import table_path, taxi_zones, trip_records
+from tripworks.sources.zones import zone_lookup
 from tripworks.streaming import jobs
 from tripworks.streaming.sinks import latest_per_key, read_batches
 from tripworks.streaming.sources import trip_record_stream
 from tripworks.runs import streams
 from tripworks.runs.streams import ZONE_HOURLY_SCHEMA
 from tripworks.schema import QUARANTINE_SCHEMA, TRIP_RECORD_SCHEMA
+from rows import trip, trips_frame, zones_frame
 
 
 def _land(small, landing, names):
@@ -68,6 +72,28 @@ def test_arriving_rows_are_written_without_a_sort(spark, small, tmp_path):
     plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size())]
     writes = [plan for plan in plans if f"Arguments: file:{ck}/arrived/" in plan]
     assert len(writes) == 1 and "Sort" not in writes[0]
+    # The kept rows are only read to be cleaned, not to find the names of their files.
+    reads = [plan for plan in plans if f"[file:{ck}/arrived" in plan]
+    assert reads and all("tpep_pickup_datetime" in plan for plan in reads)
+
+
+@pytest.mark.parametrize("name", [None, "", "notes.csv"])
+def test_arriving_rows_without_a_year_stop_the_stream(spark, tmp_path, name):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "trips")
+    trips_frame(spark, [trip(), trip(source_file=name)]).write.parquet(landing)
+    zones = zone_lookup(zones_frame(spark, [("132", "Port", "Airport", "Airports")]))
+    with pytest.raises(StreamingQueryException, match="no year prefix"):
+        jobs.publish_trip_files(trip_record_stream(spark, landing), zones, root, str(tmp_path / "ck")).awaitTermination()
+    assert read_published(spark, root).count() == 0
+
+
+def test_an_arriving_file_without_rows_changes_nothing(spark, tmp_path):
+    landing, root, ck = str(tmp_path / "landing"), str(tmp_path / "trips"), str(tmp_path / "ck")
+    zones = zone_lookup(zones_frame(spark, [("132", "Port", "Airport", "Airports")]))
+    for rows, published in (([], 0), ([trip()] * 3, 3), ([], 3)):
+        trips_frame(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        jobs.publish_trip_files(trip_record_stream(spark, landing), zones, root, ck).awaitTermination()
+        assert read_published(spark, root).count() == published
 
 
 def test_a_later_file_of_a_year_replaces_the_earlier_one(spark, small, tmp_path, bag):
