@@ -5,6 +5,7 @@ from __future__ import annotations
 from tripworks.plans import audits
 from tripworks.runs import reports
 from tripworks.sources.tables import trip_records
+from rows import trip, trips_frame
 
 
 def _plan(df) -> str:
@@ -59,5 +60,32 @@ def test_column_profile_counts_values_in_narrow_rows(spark, small):
     assert "Expand" not in _plan(audits.raw_column_profile(trip_records(spark, small)))
 
 
+def test_column_profile_holds_one_row_per_minute(spark):
+    # Made-up trips, one for each second of two minutes.
+    times = [f"03/15/2022 02:0{minute}:{second:02d} PM" for minute in (4, 5) for second in range(60)]
+    profile = audits.raw_column_profile(trips_frame(spark, [trip(tpep_pickup_datetime=time) for time in times]))
+    assert {r.column_name: r.distinct_values for r in profile.collect()}["tpep_pickup_datetime"] == 120
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    last = max((store.executionsList().apply(i).executionId() for i in range(store.executionsList().size())))
+    stages = store.execution(last).get().stages().toSeq()
+    written = [spark.sparkContext._jsc.sc().statusStore().lastStageAttempt(stages.apply(i)).shuffleWriteRecords() for i in range(stages.size())]
+    # Two rows for the pickups and one for each of the other 17 columns, from each of at most four tasks.
+    assert max(written) <= 4 * (2 + 17)
+
+
+def test_column_profile_counts_odd_values_exactly(spark):
+    # Made-up damaged times, each different from the others; one of them comes twice.
+    times = ["03/15/2022 02:05:00 PM", "03/15/2022 02:05:59 PM", "03/15/2022 02:05:59 AM", "03/15/2022 02:05:59", "03/15/2022 02:05:60 PM", "03/15/2022 02:05:63 PM",
+             "03/15/2022 02:05:-- PM", "03/15/2022 02:05: 5 PM", "03/15/2022 02:05:05 PM", "03/15/2022 02:05:05 PM ", "3/15/2022 02:05:05 PM", "", " ", "03/15/2022 02:05:5"]
+    rows = [trip(tpep_pickup_datetime=time) for time in [*times, times[1], None, None]]
+    rows += [trip(trip_distance=d, vendor_id=v) for d, v in ((float("nan"), None), (float("nan"), -128), (0.0, 127), (-0.0, 0), (None, 0))]
+    found = {r.column_name: (r.rows, r.nulls, r.distinct_values) for r in audits.raw_column_profile(trips_frame(spark, rows)).collect()}
+    assert len(found) == 18
+    assert found["tpep_pickup_datetime"] == (22, 2, len(times))
+    assert found["trip_distance"] == (22, 1, 3)
+    assert found["vendor_id"] == (22, 1, 4)
+
+
 def test_only_rows_with_a_repeated_hash_are_grouped(spark, small):
     assert "LeftSemi" in _plan(audits.duplicate_trip_records(trip_records(spark, small)))

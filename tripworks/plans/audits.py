raw_column_profile: count trip times by the minute to spill less

Symptom: The column profile spills to disk on larger tables, both while it reads the trips and after the shuffle.
Evidence: On 14 million trips (363 MB) with a heap of 3.6 GB for four tasks, it spilled 387 MB to disk and a task held up to 923 MB. Nearly every pickup and drop-off time is a value of its own, and each took a row in memory.
Fix: Times that differ only in their seconds now share a row, which notes the seconds that occur. Counts stay exact, also for damaged times, and the rows grow with the minutes of a year rather than with the trips.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 622 -> 398 s, shuffle 0.76 -> 0.48 GB, spill 0.97 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 36 -> 28 s, peak JVM execution memory of a task 671 -> 403 MB; at 6 GB of input CPU 2434 -> 1738 s, shuffle 4.45 -> 2.28 GB, spill 2.81 -> 0.00 GB, read 4.23 -> 4.23 GB, longest task 48 -> 37 s, peak JVM execution memory of a task 1174 -> 436 MB; with hot keys, at 1 GB of input CPU 627 -> 416 s, shuffle 0.76 -> 0.46 GB, spill 0.97 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 38 -> 29 s, peak JVM execution memory of a task 671 -> 336 MB.

@@ -28,6 +28,10 @@ from tripworks.operators.validation import (
 from tripworks.schema import MONEY_COLUMNS, RAW_COLUMNS, TRIP_RECORD_COLUMNS
 from tripworks.session import checkpoint_root
 
+# Where the two digits of the seconds begin in a trip time, and the mark of values without them.
+SECOND_AT = 18
+NO_SECOND = 63
+
 
 def _trips() -> F.Column:
     return F.count(F.lit(1))
@@ -57,23 +61,36 @@ def accepted_trips(raw: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> D
 
 
 def raw_column_profile(raw: DataFrame) -> DataFrame:
-    """Per file and raw column: rows, NULLs and distinct non-NULL values (NaN is one value)."""
-    # Every value is counted in a narrow row: its column's place and the value in the field of its kind.
-    kinds = {"text": "string", "real": "double", "whole": "long"}
+    """Per file and raw column: rows, NULLs and distinct non-NULL values (NaN is one value).
+
+    Times that differ only in their seconds share a row while they are counted,
+    so they take at most one row per minute, however many trips there are.
+    """
     types = dict(raw.dtypes)
 
     def value(place: int, c: str) -> F.Column:
-        kind = {"string": "text", "float": "real", "double": "real"}.get(types[c], "whole")
-        return F.struct(F.lit(place).alias("place"), *[
-            (F.col(c) if k == kind else F.lit(None)).cast(t).alias(k) for k, t in kinds.items()])
+        # A narrow row for each value: its column's place, the value as text or number, and a time's second apart.
+        # The trip columns' numbers are short enough for a double to hold each of them exactly.
+        def row(text: F.Column, number: F.Column, second: F.Column) -> F.Column:
+            return F.struct(F.lit(place).alias("place"), text.cast("string").alias("text"), number.cast("double").alias("number"), second.alias("second"))
+
+        if types[c] != "string":
+            return row(F.lit(None), F.col(c), F.lit(NO_SECOND))
+        second = F.substring(c, SECOND_AT, 2)
+        timed = second.between("00", "59") & F.substring(c, SECOND_AT + 1, 1).between("0", "9")
+        return F.when(timed, row(F.overlay(c, F.lit("--"), SECOND_AT), F.lit(None), second.cast("int"))).otherwise(
+            row(F.col(c), F.lit(None), F.lit(NO_SECOND)))
 
     values = raw.select("source_file", F.explode(F.array(*[value(i, c) for i, c in enumerate(RAW_COLUMNS)])).alias("v"))
-    counts = values.select("source_file", "v.*").groupBy("source_file", "place", *kinds).agg(_trips().alias("n"))
-    known = F.col("text").isNotNull() | F.col("real").isNotNull() | F.col("whole").isNotNull()
+    # A whole number holds the seconds that occur, one bit each.
+    seconds = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.col("second")))
+    counts = values.select("source_file", "v.*").groupBy("source_file", "place", "text", "number").agg(
+        _trips().alias("n"), seconds.alias("seconds"))
+    known = F.col("text").isNotNull() | F.col("number").isNotNull()
     return counts.groupBy("source_file", "place").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).alias("nulls"),
-        F.count(F.when(known, 1)).alias("distinct_values"),
+        F.coalesce(F.sum(F.when(known, F.bit_count("seconds"))), F.lit(0)).alias("distinct_values"),
     ).select("source_file", F.array(*map(F.lit, RAW_COLUMNS))[F.col("place")].alias("column_name"), "rows", "nulls", "distinct_values")
 
 
