@@ -87,6 +87,16 @@ def test_arriving_rows_without_a_year_stop_the_stream(spark, tmp_path, name):
     assert read_published(spark, root).count() == 0
 
 
+def test_arriving_trip_files_may_have_any_name(spark, tmp_path):
+    landing, root = str(tmp_path / "landing"), str(tmp_path / "trips")
+    names = ["2022_a b%20c:d=e.csv", "2021_é+#?.csv", "2020_%25.csv"]
+    rows = [trip(source_file=name, tpep_pickup_datetime=f"03/15/{name[:4]} 02:05:00 PM", tpep_dropoff_datetime=f"03/15/{name[:4]} 02:50:30 PM") for name in names]
+    trips_frame(spark, rows).write.parquet(landing)
+    zones = zone_lookup(zones_frame(spark, [("132", "Port", "Airport", "Airports")]))
+    jobs.publish_trip_files(trip_record_stream(spark, landing), zones, root, str(tmp_path / "ck")).awaitTermination()
+    assert sorted(r.year for r in read_published(spark, root).collect()) == [2020, 2021, 2022]
+
+
 def test_an_arriving_file_without_rows_changes_nothing(spark, tmp_path):
     landing, root, ck = str(tmp_path / "landing"), str(tmp_path / "trips"), str(tmp_path / "ck")
     zones = zone_lookup(zones_frame(spark, [("132", "Port", "Airport", "Airports")]))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -84,11 +87,12 @@ def publish_trip_files(stream: DataFrame, zones: DataFrame, root: str, checkpoin
         # Open files let a task write rows as they come.  It would otherwise sort all of them in memory first.
         # The setting stays within the stream, whose batches have a session of their own.
         batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)
-        # The write itself notes which trip files it meets.  In a struct, a missing name is noted too and fails the job.
-        written = Observation()
-        write_batch(batch.observe(written, F.collect_set(F.struct("source_file")).alias("files")), arrived, batch_id, "source_file")
+        write_batch(batch, arrived, batch_id, "source_file")
         rows = read_folder(batch.sparkSession, arrived, StructType([*TRIP_RECORD_SCHEMA.fields]).add("batch_id", "long"))
-        names = F.lit([r["source_file"] for r in written.get["files"]]).cast("array<string>")
+        # The batch's folders name its trip files, so no row is read for that.  Spark escapes a name once as a folder and once in the path.
+        parts = read_folder(batch.sparkSession, f"{arrived}/batch_id={batch_id}", TRIP_RECORD_SCHEMA).inputFiles()
+        folders = {found[1] for part in parts if (found := re.search(r"/source_file=([^/]*)/[^/]*$", part))}
+        names = F.lit([unquote(unquote(folder)) for folder in sorted(folders)]).cast("array<string>")
         added = with_source_year(batch.sparkSession.range(1, numPartitions=1).select(F.explode(names).alias("source_file")))
         latest = {r["year"]: r["source_file"] for r in sorted(added.collect())}  # one row per trip file
         if latest:
